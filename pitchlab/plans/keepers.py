@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.operators import events, keepers, rankings, shots
-from pitchlab.session import write_and_reload
+from pitchlab.session import reuse_written
 from pitchlab.sources.store import Store
 
 CASE_COLUMNS = [
@@ -80,7 +80,9 @@ def case_table(store: Store) -> DataFrame:
     with_cards = events.card_counts(store.player_match_stats, store.match_event_base, store.card_events)
     cohort = keepers.keeper_cohort(with_cards, store.matches)
     prevented = shots.keeper_goals_prevented(_rates(store))
-    return write_and_reload(keepers.keeper_cases(cohort, prevented), store.spark, "keeper_cases")
+    return reuse_written(
+        store.spark, (store.folder,), "keeper_cases", lambda: keepers.keeper_cases(cohort, prevented)
+    )
 
 
 def keeper_cases(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,14 +90,17 @@ def keeper_cases(spark: SparkSession, folder: str) -> DataFrame:
     return case_table(Store(spark, folder)).select(*CASE_COLUMNS)
 
 
-def _final_scores(cases: DataFrame) -> DataFrame:
+def _final_scores(store: Store, cases: DataFrame) -> DataFrame:
     scored = cases.filter(F.col("case") == keepers.SCORED)
-    return write_and_reload(keepers.keeper_final_scores(scored), cases.sparkSession, "keeper_final_scores")
+    return reuse_written(
+        store.spark, (store.folder,), "keeper_final_scores", lambda: keepers.keeper_final_scores(scored)
+    )
 
 
 def keeper_final_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Volume and quality scores of scored keeper appearances, and the final metric."""
-    final = _final_scores(case_table(Store(spark, folder)))
+    store = Store(spark, folder)
+    final = _final_scores(store, case_table(store))
     return final.select(
         "match_id", "player_id", "combined_performance_score", "avg_performance_gk_per_shot_score",
         "final_metric",
@@ -109,8 +114,9 @@ def _imputed(cases: DataFrame, final: DataFrame) -> DataFrame:
 
 def keeper_missing_shot_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Keeper appearances with saves but no shot data, scored by their own mean."""
-    cases = case_table(Store(spark, folder))
-    return _imputed(cases, _final_scores(cases)).select("match_id", "player_id", "saves", "final_metric")
+    store = Store(spark, folder)
+    cases = case_table(store)
+    return _imputed(cases, _final_scores(store, cases)).select("match_id", "player_id", "saves", "final_metric")
 
 
 def keeper_idle_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +129,7 @@ def keeper_idle_scores(spark: SparkSession, folder: str) -> DataFrame:
 def rating_table(store: Store) -> DataFrame:
     """Scored, imputed and idle keeper appearances in one table, written out."""
     cases = case_table(store)
-    final = _final_scores(cases)
+    final = _final_scores(store, cases)
     parts = [
         final.select("match_id", "player_id", F.lit(keepers.SCORED).alias("case"), F.col("final_metric").alias("score")),
         _imputed(cases, final).select(
@@ -137,10 +143,11 @@ def rating_table(store: Store) -> DataFrame:
     extra = cases.select("match_id", "player_id", "provider_rating")
     seasons = store.matches.select("match_id", "season_id")
     table = union.join(extra, ["match_id", "player_id"], "left").join(seasons, "match_id", "left")
-    return write_and_reload(
-        table.select("match_id", "player_id", "season_id", "case", "provider_rating", "score"),
+    return reuse_written(
         store.spark,
+        (store.folder,),
         "keeper_ratings",
+        lambda: table.select("match_id", "player_id", "season_id", "case", "provider_rating", "score"),
     )
 
 
@@ -150,7 +157,7 @@ def keeper_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored_with_season(store: Store) -> DataFrame:
-    final = _final_scores(case_table(store))
+    final = _final_scores(store, case_table(store))
     return final.join(store.matches.select("match_id", "season_id"), "match_id", "left")
 
 

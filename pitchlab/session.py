@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 _LOCAL_FOLDERS: dict[str, str] = {}
@@ -78,3 +78,22 @@ def write_and_reload(df, spark: SparkSession, name: str, mode: str = "error"):
     path = output_path(spark, name)
     df.write.mode(mode).parquet(path)
     return spark.read.parquet(path)
+
+
+_WRITTEN: dict[tuple, str] = {}
+
+
+def reuse_written(spark: SparkSession, key: tuple, name: str, build) -> DataFrame:
+    """Build, write and reload a table once per session and key, then reuse it.
+
+    Store folders are treated as immutable (loads publish new folders instead of
+    overwriting one in use), so a derived table keyed by its store folder and
+    parameters stays valid for the life of the session.
+    """
+    full_key = (spark.sparkContext.applicationId, name) + tuple(key)
+    path = _WRITTEN.get(full_key)
+    if path is None:
+        path = output_path(spark, name)
+        build().write.parquet(path)
+        _WRITTEN[full_key] = path
+    return spark.read.parquet(path)

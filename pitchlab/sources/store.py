@@ -56,3 +56,16 @@ class Store:
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
+
+    def exists(self, name: str) -> bool:
+        """Whether the store folder holds the table (any Hadoop file system)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(table_path(self.folder, name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(path))
+
+    def table_or_empty(self, name: str) -> DataFrame:
+        """The table, or an empty one with its schema when the store lacks it."""
+        if self.exists(name):
+            return self.table(name)
+        return self.spark.createDataFrame([], TABLES[name])

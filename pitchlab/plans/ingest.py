@@ -23,10 +23,14 @@ class Landed:
         self.store = store
         self.spark = store.spark
         raw = landing if landing is not None else store.landing
-        self.decoded = reuse_written(self.spark, (store.folder, "decoded") + key, "landing_decoded", lambda: ld.decode(raw))
+        self.key = (store.folder,) + tuple(key)
+        self.decoded = reuse_written(self.spark, self.key, "landing_decoded", lambda: ld.decode(raw))
 
     def latest(self, kind: str) -> DataFrame:
-        return ld.latest_usable(self.decoded, kind)
+        """The latest usable response per key of one kind, selected once and written."""
+        return reuse_written(
+            self.spark, self.key + (kind,), f"latest_{kind}", lambda: ld.latest_usable(self.decoded, kind)
+        )
 
     def accepted(self) -> DataFrame:
         return ig.accepted_events(ig.round_events(self.latest("round")))
@@ -36,26 +40,37 @@ class Landed:
 
     def match_teams(self) -> DataFrame:
         """Known matches: the batch's matches over the stored ones (batch wins)."""
-        batch = self.matches().select("match_id", "home_team_id", "away_team_id")
-        stored = self.store.matches.select("match_id", "home_team_id", "away_team_id")
-        return batch.unionByName(stored.join(batch.select("match_id"), "match_id", "left_anti"))
+
+        def build() -> DataFrame:
+            batch = self.matches().select("match_id", "home_team_id", "away_team_id")
+            stored = self.store.matches.select("match_id", "home_team_id", "away_team_id")
+            return batch.unionByName(stored.join(batch.select("match_id"), "match_id", "left_anti"))
+
+        return reuse_written(self.spark, self.key, "match_teams", build)
 
     def entries(self) -> DataFrame:
         return ig.lineup_entries(self.latest("lineups"))
 
     def incidents(self) -> DataFrame:
-        return ig.incident_rows(self.latest("incidents"), self.match_teams())
+        return reuse_written(
+            self.spark, self.key, "staged_incidents", lambda: ig.incident_rows(self.latest("incidents"), self.match_teams())
+        )
 
     def shots(self) -> DataFrame:
-        return ig.shot_rows(self.latest("shotmap"), self.match_teams())
+        return reuse_written(
+            self.spark, self.key, "staged_shots", lambda: ig.shot_rows(self.latest("shotmap"), self.match_teams())
+        )
 
     def flat_stats(self) -> DataFrame:
         return ig.flatten_team_stats(self.latest("statistics"))
 
     def team_stats(self) -> DataFrame:
-        responses = self.latest("statistics").select("match_id").distinct()
-        teams = self.match_teams().join(responses, "match_id")
-        return ig.build_team_stats(self.flat_stats(), teams)
+        def build() -> DataFrame:
+            responses = self.latest("statistics").select("match_id").distinct()
+            teams = self.match_teams().join(responses, "match_id")
+            return ig.build_team_stats(self.flat_stats(), teams)
+
+        return reuse_written(self.spark, self.key, "team_stats_batch", build)
 
 
 def _landed(spark: SparkSession, folder: str) -> Landed:

@@ -87,7 +87,7 @@ def _defender(spark, roles, **stats):
                  "errors_leading_to_shot": 0, "minutes_played": 90, "offsides": 0})
     base.update(stats)
     cols = sorted(base)
-    row = tuple(base[c] for c in cols) + (roles, False)
+    row = tuple(float(base[c]) for c in cols) + (roles, False)
     schema = ", ".join(f"{c} double" for c in cols) + ", roles array<string>, clean_sheet boolean"
     return spark.createDataFrame([row], schema)
 
@@ -102,8 +102,7 @@ def test_defender_worked_example(spark, roles, want):
 def test_rescale_within_role_groups(spark):
     rows = [("CB", -50.0), ("CB", 10.0), ("CB", 40.0), ("LB", 0.0), ("LB", 5.0), ("other", 5.0), ("CB", None)]
     df = spark.createDataFrame(rows, "role_group string, raw_score double")
-    got = sorted((r.role_group, r.raw_score, r.defender_score) for r in dm.rescale_by_role(df).collect())
-    scores = {(g, raw): s for g, raw, s in got}
+    scores = {(r.role_group, r.raw_score): r.defender_score for r in dm.rescale_by_role(df).collect()}
     assert scores[("CB", -50.0)] == 30.0 and scores[("CB", 40.0)] == 100.0
     assert scores[("CB", 10.0)] == pytest.approx(30 + 30 / 60 * 70)
     assert scores[("LB", 0.0)] == 30.0 and scores[("LB", 5.0)] == 100.0

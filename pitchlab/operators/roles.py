@@ -10,6 +10,9 @@ Only cluster centres (k rows) ever reach the driver, to pick the names.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -100,19 +103,39 @@ def assemble(df: DataFrame, features: Sequence[str], standardise: bool = True) -
     return vec.transform(scaled).drop(*[f"{c}__z" for c in features])
 
 
+# Most k-means fits submitted to Spark at once; each fit is a chain of small jobs.
+FIT_THREADS = 8
+
+
+def _fit_all(vectors: DataFrame, fit, params: Sequence) -> list:
+    """Run ``fit(param)`` for every parameter concurrently over one persisted table.
+
+    The fits are independent Spark jobs; submitting them from several driver
+    threads lets the scheduler overlap them instead of running one small job
+    at a time. Results come back in the order of ``params``.
+    """
+    cached = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(FIT_THREADS, len(params)))) as pool:
+            return list(pool.map(lambda p: fit(cached, p), params))
+    finally:
+        cached.unpersist()
+
+
 def best_kmeans(vectors: DataFrame, k: int, seed: int = 2025, starts: int = 10, max_iter: int = 300):
     """Fit k-means from ``starts`` seeds and keep the lowest within-cluster cost.
 
     A tolerance of 0 runs Lloyd iterations until no centre moves, so every
-    point ends assigned to its nearest cluster mean.
+    point ends assigned to its nearest cluster mean. Ties in cost go to the
+    earliest start, so the choice does not depend on which fit finished first.
     """
-    best, best_cost = None, None
-    for i in range(starts):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vectors)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best, best_cost = model, cost
-    return best
+
+    def fit(data: DataFrame, i: int):
+        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="features").fit(data)
+        return model.summary.trainingCost, i, model
+
+    fits = _fit_all(vectors, fit, list(range(starts)))
+    return min(fits, key=lambda f: (f[0], f[1]))[2]
 
 
 def cluster(vectors: DataFrame, k: int, seed: int = 2025, starts: int = 10, keys: Sequence[str] = ("player_id",)) -> DataFrame:
@@ -128,11 +151,13 @@ def kmeans_sweep(vectors: DataFrame, ks: Sequence[int] = range(2, 10), seed: int
     per-cluster sums without comparing every pair of rows.
     """
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction")
-    rows = []
-    for k in ks:
-        model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features").fit(vectors)
-        sil = evaluator.evaluate(model.transform(vectors))
-        rows.append((int(k), float(model.summary.trainingCost), float(sil)))
+
+    def fit(data: DataFrame, k: int):
+        model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features").fit(data)
+        sil = evaluator.evaluate(model.transform(data))
+        return int(k), float(model.summary.trainingCost), float(sil)
+
+    rows = _fit_all(vectors, fit, list(ks))
     return vectors.sparkSession.createDataFrame(rows, "k int, inertia double, silhouette_sq_euclidean double")
 
 

@@ -47,3 +47,20 @@ def defender_leaderboard_overall(spark: SparkSession, folder: str, k: int = 10)
     return board.join(store.players.select("player_id", "name"), "player_id", "left").select(
         "player_id", "name", "matches", "mean_score"
     ).orderBy(F.col("mean_score").desc_nulls_last(), "player_id")
+
+
+def defender_leaderboard_by_season(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Top defender seasons by mean rescaled score with more than 19 rated matches in the season.
+
+    One list across all seasons: a player may appear once per season.
+    """
+    store = Store(spark, folder)
+    board = rankings.leaderboard(rating_table(store), ["player_id", "season_id"], "defender_score", 19, k)
+    names = store.players.select("player_id", "name")
+    seasons = store.seasons.select("season_id", F.col("name").alias("season_name"))
+    return (
+        board.join(names, "player_id", "left")
+        .join(seasons, "season_id", "left")
+        .select("player_id", "name", "season_id", "season_name", "matches", "mean_score")
+        .orderBy(F.col("mean_score").desc_nulls_last(), "player_id", "season_id")
+    )

@@ -107,3 +107,32 @@ def test_rescale_within_role_groups(spark):
     assert scores[("CB", 10.0)] == pytest.approx(30 + 30 / 60 * 70)
     assert scores[("LB", 0.0)] == 30.0 and scores[("LB", 5.0)] == 100.0
     assert scores[("other", 5.0)] == 5.0 and scores[("CB", None)] == 30.0
+
+
+def test_season_board_rule_on_built_ratings(spark):
+    from pitchlab.operators import rankings
+
+    # Player 1: 20 matches in season 10 (kept), 19 in season 11 (dropped);
+    # players 2 and 3 tie on the mean and are ordered by id; a NULL score counts as a match.
+    rows = [(1, 10, 60.0)] * 20 + [(1, 11, 99.0)] * 19
+    rows += [(3, 10, 70.0)] * 21 + [(2, 10, 70.0)] * 20 + [(2, 10, None)]
+    df = spark.createDataFrame(rows, "player_id long, season_id long, defender_score double")
+    got = [tuple(r) for r in rankings.leaderboard(df, ["player_id", "season_id"], "defender_score", 19, 2).collect()]
+    assert got == [(2, 10, 21, 70.0), (3, 10, 21, 70.0)]
+    full = [tuple(r) for r in rankings.leaderboard(df, ["player_id", "season_id"], "defender_score", 19, 10).collect()]
+    assert full == [(2, 10, 21, 70.0), (3, 10, 21, 70.0), (1, 10, 20, 60.0)]
+
+
+def test_defender_season_board_matches_pandas(spark):
+    from pitchlab.plans import defenders as dplans
+
+    folder = data_dir("sf0.1")
+    ratings = dplans.defender_ratings(spark, folder).select("player_id", "season_id", "defender_score").toPandas()
+    g = ratings.groupby(["player_id", "season_id"], dropna=False)["defender_score"].agg(["size", "mean"]).reset_index()
+    g = g[g["size"] > 19].sort_values(["mean", "player_id", "season_id"], ascending=[False, True, True]).head(10)
+    got = dplans.defender_leaderboard_by_season(spark, folder).toPandas()
+    assert len(g) > 0
+    assert list(got["player_id"]) == list(g["player_id"])
+    assert list(got["season_id"]) == list(g["season_id"])
+    assert list(got["matches"]) == list(g["size"])
+    assert np.allclose(got["mean_score"], g["mean"])

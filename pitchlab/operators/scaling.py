@@ -122,11 +122,23 @@ def sample_per_group(
     seed: int = 2024,
     flag: str = "sampled",
 ) -> DataFrame:
-    """Flag exactly ``min(n, group size)`` rows per group, chosen by a seeded hash.
+    """Flag the rows of exactly ``min(n, distinct row keys)`` row keys per group, chosen by a seeded hash.
 
     The order is ``md5(seed | row key)``, so the choice does not depend on row
-    order or partitioning and repeats across runs.
+    order or partitioning and repeats across runs. The picks come from a
+    ``row_number() <= n`` filter, which Spark cuts to ``n`` rows per group in
+    each partition before the shuffle, so a group holding most of the rows
+    never reaches one task whole; the flags are joined back on the row key.
     """
+    ids = list(dict.fromkeys([*keys, *row_key]))
     order = F.md5(F.concat_ws("|", F.lit(str(seed)), *[F.col(k).cast("string") for k in row_key]))
-    w = Window.partitionBy(*keys).orderBy(order, *row_key)
-    return df.withColumn(flag, F.row_number().over(w) <= n)
+    w = Window.partitionBy(*keys).orderBy(F.col("__order"), *row_key)
+    picked = (
+        df.select(*ids).distinct()
+        .withColumn("__order", order)
+        .withColumn("__rn", F.row_number().over(w))
+        .filter(F.col("__rn") <= n)
+        .select(*ids, F.lit(True).alias("__picked"))
+    )
+    out = df.join(picked, ids, "left").withColumn(flag, F.coalesce(F.col("__picked"), F.lit(False)))
+    return out.select(*df.columns, flag)

@@ -127,3 +127,24 @@ def test_sample_per_group_exact_and_stable(spark):
     b = sample_per_group(df.repartition(7), ["player_id"], ["match_id", "player_id"], n=5)
     pick = lambda d: sorted((r.player_id, r.match_id) for r in d.filter("sampled").collect())
     assert pick(a) == pick(b)
+
+
+def test_sample_per_group_repeated_rows_and_brute_force(spark):
+    import hashlib
+
+    # Player 1 has 8 matches, match 3 listed twice; player 2 has 2 matches.
+    rows = [(1, m) for m in range(8)] + [(1, 3), (2, 10), (2, 11)]
+    df = spark.createDataFrame(rows, "player_id long, match_id long")
+    got = sample_per_group(df, ["player_id"], ["match_id", "player_id"], n=5, seed=2024)
+    assert got.count() == len(rows)
+    flagged = [(r.player_id, r.match_id) for r in got.filter("sampled").collect()]
+
+    def order(m, p):
+        return hashlib.md5(f"2024|{m}|{p}".encode()).hexdigest(), m, p
+
+    want = []
+    for p in (1, 2):
+        keys = sorted({m for q, m in rows if q == p}, key=lambda m: order(m, p))[:5]
+        want += [(q, m) for q, m in rows if q == p and m in keys]
+    assert sorted(flagged) == sorted(want)
+    assert len({m for p, m in flagged if p == 1}) == 5

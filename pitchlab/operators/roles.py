@@ -17,7 +17,8 @@ from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlab.operators.scaling import standardize
@@ -140,6 +141,13 @@ def best_kmeans(vectors: DataFrame, k: int, seed: int = 2025, starts: int = 10,
 
 def cluster(vectors: DataFrame, k: int, seed: int = 2025, starts: int = 10, keys: Sequence[str] = ("player_id",)) -> DataFrame:
     """Cluster label per row of an assembled table."""
+    point = vector_to_array(F.col("features"))
+    if vectors.select(point).distinct().count() <= k:
+        # No more distinct points than clusters: each point is its own centre
+        # (cost 0), numbered by the smallest key holding it.
+        firsts = vectors.groupBy(point.alias("__point")).agg(F.min(F.struct(*keys)).alias("__first"))
+        ids = firsts.select("__point", (F.row_number().over(Window.orderBy("__first")) - 1).alias("cluster"))
+        return vectors.withColumn("__point", point).join(ids, "__point").select(*keys, F.col("cluster").cast("int"))
     model = best_kmeans(vectors, k, seed, starts)
     return model.transform(vectors).select(*keys, F.col("prediction").cast("int").alias("cluster"))
 
@@ -181,6 +189,8 @@ def name_clusters(position: str, centres: Mapping[int, Mapping[str, float]]) ->
     """Role name per cluster id from the cluster centres (a rule over k small rows)."""
     pool = sorted(centres)
     names: dict[int, str] = {}
+    if not pool:
+        return names
     if position in ("D", "F"):
         wide_name, other = ("LB", "CB") if position == "D" else ("EX", "DC")
         wide = _argmax(centres, pool, lambda c: c["crosses_accurate"])

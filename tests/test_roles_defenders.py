@@ -136,3 +136,12 @@ def test_defender_season_board_matches_pandas(spark):
     assert list(got["season_id"]) == list(g["season_id"])
     assert list(got["matches"]) == list(g["size"])
     assert np.allclose(got["mean_score"], g["mean"])
+
+
+def test_fewer_points_than_clusters(spark):
+    df = spark.createDataFrame([(5, 1.0, 2.0), (3, 1.0, 2.0), (9, 4.0, 0.0)], "player_id long, x double, y double")
+    vec = rl.assemble(df, ["x", "y"], standardise=False)
+    got = {r.player_id: r.cluster for r in rl.cluster(vec, 4).collect()}
+    assert got == {3: 0, 5: 0, 9: 1}
+    empty = rl.assemble(df.filter("false"), ["x", "y"], standardise=False)
+    assert rl.cluster(empty, 2).count() == 0

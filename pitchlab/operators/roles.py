@@ -153,7 +153,7 @@ def cluster(vectors: DataFrame, k: int, seed: int = 2025, starts: int = 10, keys
 
 
 def kmeans_sweep(vectors: DataFrame, ks: Sequence[int] = range(2, 10), seed: int = 2025) -> DataFrame:
-    """Within-cluster cost and silhouette for each k.
+    """Within-cluster cost and silhouette for each k up to the number of distinct points.
 
     The silhouette is MLlib's, on squared Euclidean distance, computed from
     per-cluster sums without comparing every pair of rows.
@@ -165,7 +165,9 @@ def kmeans_sweep(vectors: DataFrame, ks: Sequence[int] = range(2, 10), seed: int
         sil = evaluator.evaluate(model.transform(data))
         return int(k), float(model.summary.trainingCost), float(sil)
 
-    rows = _fit_all(vectors, fit, list(ks))
+    # A k above the number of distinct points has no k-means solution; it gets no row.
+    distinct = vectors.select(vector_to_array(F.col("features"))).distinct().count()
+    rows = _fit_all(vectors, fit, [k for k in ks if k <= distinct])
     return vectors.sparkSession.createDataFrame(rows, "k int, inertia double, silhouette_sq_euclidean double")
 
 

@@ -145,3 +145,11 @@ def test_fewer_points_than_clusters(spark):
     assert got == {3: 0, 5: 0, 9: 1}
     empty = rl.assemble(df.filter("false"), ["x", "y"], standardise=False)
     assert rl.cluster(empty, 2).count() == 0
+
+
+def test_sweep_skips_k_above_distinct_points(spark):
+    rows = [(i, float(x), float(y)) for i, (x, y) in enumerate([(0, 0), (0, 0), (5, 5), (9, 0)])]
+    vec = rl.assemble(spark.createDataFrame(rows, "player_id long, x double, y double"), ["x", "y"], standardise=False)
+    got = {r.k: r.inertia for r in rl.kmeans_sweep(vec, range(2, 6)).collect()}
+    assert sorted(got) == [2, 3]
+    assert got[3] == pytest.approx(0.0)

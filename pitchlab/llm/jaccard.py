@@ -11,8 +11,8 @@ Two documents link when their sets of shingles overlap by the wanted share
    shingles' positions allow the similarity. They are expanded to their classes,
    whose whole sets are compared.
 
-A shingle or a prefix may be shared by very many classes. Each such bucket first
-compares its members with a leader only. Members that are then still in
+A shingle or a prefix may be shared by very many classes. Members of such buckets
+are first compared with two of their leaders only. Members that are then still in
 different components are compared with each other, so every link between
 components is found without comparing all pairs of a large family of copies.
 """
@@ -239,8 +239,10 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     )
 
     first = several.select("grp", "first")
+    # Two leaders per group connect large families; _across finds what they miss.
     led = (
-        shared.filter("grp != leader").select("grp", "leader").distinct()
+        shared.filter("grp != leader").groupBy("grp").agg(F.min("leader").alias("a"), F.max("leader").alias("b"))
+        .select("grp", F.explode(F.array_distinct(F.array("a", "b"))).alias("leader"))
         .join(first, "grp").withColumnRenamed("first", "v")
         .join(first.select(F.col("grp").alias("leader"), F.col("first").alias("u")), "leader")
     )

@@ -9,7 +9,7 @@ smaller doc_id is cut. Texts are routed so that equal strings meet:
 2. Segments are dealt out by anchor. Equal segments collapse to the one of the
    least document; the others are repeats as a whole. A passage that very many
    documents share is thus sent once per block of texts and kept once.
-3. Where different segments have one anchor, a suffix array built by induced
+3. Where different segments agree around an anchor, a suffix array built by induced
    sorting and the common prefixes of its neighbours show the equal strings.
 4. The covered spans return to their documents and are cut out.
 """
@@ -89,6 +89,28 @@ def _spans(docs: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.RecordB
     ], ["doc_id", "row_hash", "spans"])
 
 
+def _contexts(text: np.ndarray, hashes: np.ndarray, anchors: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Segment number and hash of the bytes left and right of every anchor.
+
+    A 50-byte string around an anchor holds at least the 19 bytes on one side of
+    it, so segments with a common string agree in one of these hashes.
+    """
+    side = (LENGTH - ANCHOR) // 2
+    segment = np.repeat(np.arange(len(sizes)), sizes)
+    ends = np.cumsum(sizes)
+    at = np.flatnonzero(hashes == anchors[segment])
+    at = at[at + ANCHOR <= ends[segment[at]]]
+    owner = segment[at]
+    words = words_at(np.concatenate([text, np.zeros(side, np.uint8)]), len(text) + side)
+    found = []
+    for begin, salt in ((at - side, 1), (at + ANCHOR, 2)):
+        fits = (begin >= (ends - sizes)[owner]) & (begin + side <= ends[owner])
+        b = begin[fits]
+        value = mix(mix(mix(words[b]) + words[b + 8]) + words[b + side - 8]) + anchors[owner[fits]] * np.uint64(2) + np.uint64(salt)
+        found.append((owner[fits], mix(value)))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _route(n_shards: int):
     """Distinct segments of each block of texts, packed by shard."""
 
@@ -135,7 +157,7 @@ def _route(n_shards: int):
 def _resolve(routed: pa.Table) -> pa.Table:
     """Spans of one shard's segments that are covered by strings of a lesser document."""
     read = zstandard.ZstdDecompressor().decompress
-    texts, sizes, anchors, prints, begins, owners, docs = [], [], [], [], [], [], []
+    texts, sizes, contexts, prints, begins, owners, docs = [], [], [], [], [], [], []
     n = 0
     for r in routed.to_pylist():
         text, size = np.frombuffer(read(r["texts"]), np.uint8), np.frombuffer(read(r["sizes"]), np.int32).astype(np.int64)
@@ -143,7 +165,8 @@ def _resolve(routed: pa.Table) -> pa.Table:
         ends = np.cumsum(size)
         hashes = _anchor_hashes(text)
         bounds = np.stack([ends - size, ends - ANCHOR + 1], 1).ravel()
-        anchors.append(np.minimum.reduceat(hashes, bounds)[::2])
+        segment, context = _contexts(text, hashes, np.minimum.reduceat(hashes, bounds)[::2], size)
+        contexts.append(np.stack([(segment + n).astype(np.uint64), context]))
         prints.append(_fingerprints(hashes, ends - size, ends))
         texts.append(text)
         sizes.append(size)
@@ -151,8 +174,7 @@ def _resolve(routed: pa.Table) -> pa.Table:
         owners.append(which + n)
         docs.append(np.frombuffer(r["docs"], np.int64).reshape(-1, 2)[doc])
         n += len(size)
-    text, sizes, anchors, prints, begins, owners, docs = map(
-        np.concatenate, (texts, sizes, anchors, prints, begins, owners, docs))
+    text, sizes, prints, begins, owners, docs = map(np.concatenate, (texts, sizes, prints, begins, owners, docs))
     _, first, same = np.unique(prints, return_index=True, return_inverse=True)
     segment = same[owners]
     least = np.full(len(first), np.iinfo(np.int64).max)
@@ -160,8 +182,14 @@ def _resolve(routed: pa.Table) -> pa.Table:
     whole = docs[:, 0] > least[segment]
     found = [(docs[whole], begins[whole], begins[whole] + sizes[first][segment[whole]])]
 
-    _, at, counts = np.unique(anchors[first], return_inverse=True, return_counts=True)
-    open_ = np.flatnonzero(counts[at] > 1)
+    # Only distinct segments that agree beside an anchor can have a common string.
+    holder, context = np.concatenate(contexts, axis=1)
+    holder = holder.astype(np.int64)
+    own = np.zeros(len(sizes), bool)
+    own[first] = True
+    holder, context = holder[own[holder]], context[own[holder]]
+    _, at, counts = np.unique(context, return_inverse=True, return_counts=True)
+    open_ = np.unique(same[holder[counts[at] > 1]])
     if len(open_):
         size = sizes[first][open_]
         joined = _gather(text, (np.cumsum(sizes) - sizes)[first][open_], size)

@@ -21,7 +21,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StringType
 
 from pitchlab.llm.suffix_array import repeated_from, words_at
 from pitchlab.llm.tables import packed, small, table, unpacked
@@ -280,3 +280,9 @@ def cut_texts(spark: SparkSession, folder: str) -> DataFrame:
     return without_repeats(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+@F.pandas_udf(StringType())
+def whole_characters(kept):
+    """The text of UTF-8 bytes, without characters that a cut has split."""
+    return kept.map(lambda b: None if b is None else bytes(b).decode(errors="ignore"))

@@ -79,12 +79,13 @@ def fit(labels: np.ndarray, features: np.ndarray, sentence: np.ndarray, owner: n
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> np.ndarray:
-    """Weights fitted on up to ``most`` labelled documents, chosen by a hash of their id.
+    """Weights fitted on up to ``most`` labelled documents, half of each label, chosen by a hash of their id.
 
     ``labels`` has doc_id and toxic (0 or 1; rows without it are left out).
     """
     chosen = labels.filter("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "toxic").limit(most)
+    some = [chosen.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(most // 2) for label in (0, 1)]
+    chosen = some[0].union(some[1])
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").mapInArrow(
         _training_bags, "toxic int, features binary, sentences binary"
     ).collect()

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _INT_TEXT = r"^\s*[+-]?\d+\s*$"
 
 
@@ -24,7 +25,7 @@ def _finite(value: Column) -> Column:
 def to_double(raw: Column) -> Column:
     """Trimmed text as a double; a comma is a decimal point; junk, NaN and infinities give NULL."""
     text = F.regexp_replace(F.trim(raw.cast("string")), ",", ".")
-    return _finite(_try_cast(text, "double"))
+    return _finite(_try_cast(F.regexp_extract(text, _NUMBER_TEXT, 0), "double"))
 
 
 def to_int(raw: Column, type_name: str = "int") -> Column:

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pitchlab.functions.numeric import stat_value, to_double, to_int
 from pitchlab.schemas import PLAYER_STAT_COLUMNS, TABLES, TEAM_STAT_COLUMNS
 
-# Event ids: match_id × 100000 + source × 50000 + position in the source list.
-EVENT_ID_MATCH_FACTOR = 100_000
-EVENT_ID_SOURCE_OFFSET = {"incidents": 0, "shotmap": 50_000}
-MAX_EVENT_POSITION = 50_000
+# Event ids: the match above 31 bits for the position in the source list (no list in a response is longer)
+# and the source.
+EVENT_ID_POSITION_BITS = 31
+EVENT_ID_SOURCE = {"incidents": 0, "shotmap": 1}
 
 
 @dataclass(frozen=True)
@@ -352,7 +352,7 @@ DOUBLE_PLAYER_STATS = ("goals_prevented", "expected_goals", "expected_assists")
 
 
 def lineup_entries(lineups: DataFrame) -> DataFrame:
-    """One row per listed squad member: side, position in the list, entry."""
+    """One row per listed squad member: side, position in the list, entry (NULL for a side without players)."""
     sides = lineups.select(
         "match_id", "fetched_at",
         F.inline(F.array(
@@ -362,7 +362,7 @@ def lineup_entries(lineups: DataFrame) -> DataFrame:
     )
     return sides.select(
         "match_id", "fetched_at", "is_home", F.col("s.formation").alias("formation"),
-        F.posexplode(F.col("s.players")).alias("pos", "entry"),
+        F.posexplode_outer(F.col("s.players")).alias("pos", "entry"),
     )
 
 
@@ -467,7 +467,7 @@ def lineup_number_texts(entries: DataFrame) -> DataFrame:
 # --- events ---------------------------------------------------------------------
 
 def event_id(match_id: Column, source: str, position: Column) -> Column:
-    return match_id * EVENT_ID_MATCH_FACTOR + EVENT_ID_SOURCE_OFFSET[source] + position
+    return F.shiftleft(match_id, EVENT_ID_POSITION_BITS) + position.cast("long") * 2 + EVENT_ID_SOURCE[source]
 
 
 def incident_rows(incidents: DataFrame, match_teams: DataFrame) -> DataFrame:
@@ -478,7 +478,6 @@ def incident_rows(incidents: DataFrame, match_teams: DataFrame) -> DataFrame:
         ~i["incidentType"].isin("period", "injuryTime")
         & ~((i["incidentType"] == "card") & i["manager"].isNotNull())
         & i["time"].isNotNull() & i["isHome"].isNotNull()
-        & (F.col("position") < MAX_EVENT_POSITION)
     ).join(match_teams, "match_id")
     player = F.when(
         i["incidentType"] == "substitution", F.coalesce(i["playerOut"]["id"], i["player"]["id"], i["playerIn"]["id"])
@@ -537,7 +536,7 @@ def shot_rows(shotmaps: DataFrame, match_teams: DataFrame) -> DataFrame:
     s = F.col("s")
     kept = items.filter(
         (s["incidentType"] == "shot") & s["player"]["id"].isNotNull() & s["time"].isNotNull()
-        & s["isHome"].isNotNull() & (F.col("position") < MAX_EVENT_POSITION)
+        & s["isHome"].isNotNull()
     ).join(match_teams, "match_id")
     return kept.select(
         event_id(F.col("match_id"), "shotmap", F.col("position")).alias("event_id"),

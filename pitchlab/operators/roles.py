@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,7 +115,7 @@ def _fit_all(vectors: DataFrame, fit, params: Sequence) -> list:
     threads lets the scheduler overlap them instead of running one small job
     at a time. Results come back in the order of ``params``.
     """
-    cached = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = _in_fixed_order(vectors).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with ThreadPoolExecutor(max_workers=max(1, min(FIT_THREADS, len(params)))) as pool:
             return list(pool.map(lambda p: fit(cached, p), params))
@@ -123,7 +123,27 @@ def _fit_all(vectors: DataFrame, fit, params: Sequence) -> list:
         cached.unpersist()
 
 
-def best_kmeans(vectors: DataFrame, k: int, seed: int = 2025, starts: int = 10, max_iter: int = 300):
+# Iterations after which a fit counts as failed; ordinary ones end far below.
+MAX_ITERATIONS = 10_000
+
+
+def settled_kmeans(data: DataFrame, k: int, seed: int):
+    """A k-means model whose centres no longer move."""
+    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=0.0, featuresCol="features").fit(data)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"k-means with k={k} has not settled after {MAX_ITERATIONS} iterations")
+    return model
+
+
+def _in_fixed_order(vectors: DataFrame, parts: int = 8) -> DataFrame:
+    """The same rows in the same partitions, whatever the input's; seeded fits depend on both."""
+    point = vector_to_array(F.col("features"))
+    rounded = array_to_vector(F.transform(point, lambda x: F.round(x, 9)))
+    keyed = vectors.withColumn("features", rounded).withColumn("__key", F.xxhash64(vector_to_array(F.col("features"))))
+    return keyed.repartition(parts, "__key").sortWithinPartitions("__key").drop("__key")
+
+
+def best_kmeans(vectors: DataFrame, k: int, seed: int = 2025, starts: int = 10):
     """Fit k-means from ``starts`` seeds and keep the lowest within-cluster cost.
 
     A tolerance of 0 runs Lloyd iterations until no centre moves, so every
@@ -132,7 +152,7 @@ def best_kmeans(vectors: DataFrame, k: int, seed: int = 2025, starts: int = 10,
     """
 
     def fit(data: DataFrame, i: int):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, featuresCol="features").fit(data)
+        model = settled_kmeans(data, k, seed + i)
         return model.summary.trainingCost, i, model
 
     fits = _fit_all(vectors, fit, list(range(starts)))
@@ -161,7 +181,7 @@ def kmeans_sweep(vectors: DataFrame, ks: Sequence[int] = range(2, 10), seed: int
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="prediction")
 
     def fit(data: DataFrame, k: int):
-        model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features").fit(data)
+        model = settled_kmeans(data, k, seed)
         sil = evaluator.evaluate(model.transform(data))
         return int(k), float(model.summary.trainingCost), float(sil)
 

@@ -3,8 +3,7 @@
 Whole-table bounds are one aggregate row; it is fetched once (a fixed number
 of scalars, whatever the table size) and applied as literals, so the scaled
 table is never funnelled through a single task. Per-group bounds are one row
-per group, joined back with a broadcast once their count is checked (and
-with a shuffle join beyond it).
+per group, joined back; Spark broadcasts them if they turn out small.
 """
 
 from __future__ import annotations
@@ -15,26 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Most rows a per-group statistics table may have to be broadcast to its rows.
-BROADCAST_ROWS = 100_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join, broadcasting ``small`` only after checking its row count.
-
-    ``small`` is an aggregate (one row per group); it is counted first and
-    broadcast when it has at most :data:`BROADCAST_ROWS` rows, otherwise the
-    join is left to a shuffle.
-    """
-    if small.count() <= BROADCAST_ROWS:
-        return big.join(F.broadcast(small), list(on), how)
-    return big.join(small, list(on), how)
-
-
 def _bounds_join(df: DataFrame, by: Sequence[str], aggs: list[Column]) -> DataFrame:
     """Attach per-group aggregates (``aggs`` must be aliased) to every row."""
     stats = df.groupBy(*by).agg(*aggs)
-    return join_small(df, stats, by, "left")
+    return df.join(stats, list(by), "left")
 
 
 def _scalar_row(df: DataFrame, aggs: list[Column]) -> dict:

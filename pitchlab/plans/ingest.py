@@ -7,6 +7,8 @@ selections and all extractors read from it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ class Landed:
         self.store = store
         self.spark = store.spark
         raw = landing if landing is not None else store.landing
+        if landing is not None and not key:
+            key = (uuid.uuid4().hex,)  # a table handed over is known by this object only
         self.key = (store.folder,) + tuple(key)
         self.decoded = reuse_written(self.spark, self.key, "landing_decoded", lambda: ld.decode(raw))
 

@@ -126,6 +126,8 @@ def export_player_roles(spark: SparkSession, folder: str, path: str | None = Non
         "ignoreTrailingWhiteSpace": "false", "quoteAll": "true", "emptyValue": '""', "nullValue": "",
     }
     out.write.mode("overwrite").options(**options).csv(path)
+    # On reading, emptyValue would stand for an empty field, which here means no role.
+    del options["emptyValue"]
     back = spark.read.schema("player_id long, name string, roles string").options(**options).csv(path)
     return back.withColumn("roles", F.coalesce(F.col("roles"), F.lit("")))
 

@@ -80,17 +80,25 @@ def write_and_reload(df, spark: SparkSession, name: str, mode: str = "error"):
     return spark.read.parquet(path)
 
 
+def folder_state(spark: SparkSession, folder: str) -> tuple:
+    """Name, change time and size of every entry of a folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return ()
+    return tuple(sorted((e.getPath().getName(), e.getModificationTime(), e.getLen()) for e in files.listStatus(path)))
+
+
 _WRITTEN: dict[tuple, str] = {}
 
 
 def reuse_written(spark: SparkSession, key: tuple, name: str, build) -> DataFrame:
     """Build, write and reload a table once per session and key, then reuse it.
 
-    Store folders are treated as immutable (loads publish new folders instead of
-    overwriting one in use), so a derived table keyed by its store folder and
-    parameters stays valid for the life of the session.
+    The key begins with the store folder. A table whose entry in that folder has
+    changed since is a new input, so the derived table is built again.
     """
-    full_key = (spark.sparkContext.applicationId, name) + tuple(key)
+    full_key = (spark.sparkContext.applicationId, name, folder_state(spark, key[0])) + tuple(key)
     path = _WRITTEN.get(full_key)
     if path is None:
         path = output_path(spark, name)

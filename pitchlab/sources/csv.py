@@ -16,7 +16,7 @@ from pitchlab.session import write_and_reload
 CORRUPT = "_corrupt_record"
 _TEXT_OPTIONS = {
     "header": "true", "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false", "nullValue": "", "multiLine": "true",
+    "ignoreTrailingWhiteSpace": "false", "nullValue": "",
 }
 
 
@@ -31,9 +31,12 @@ def write_csv_export(df: DataFrame, path: str) -> None:
     df.select(*cols).write.mode("overwrite").options(**_TEXT_OPTIONS, quoteAll="true", emptyValue='""').csv(path)
 
 
-def read_csv_export(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
+def read_csv_export(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read a CSV export with the table's schema; returns (rows, rejects).
 
+    ``multi_line`` allows line breaks inside quoted fields; each file is then read
+    by one task.
+
     Booleans are read as text and only ``t`` and ``f`` map to true and false.
     A row whose fields do not parse as their types is a reject.
     """
@@ -44,7 +47,7 @@ def read_csv_export(spark: SparkSession, path: str, table: str) -> tuple[DataFra
     )
     parsed = (
         spark.read.schema(text_schema)
-        .options(**_TEXT_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
+        .options(**_TEXT_OPTIONS, multiLine=multi_line, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
         .csv(path)
     )
     # Spark cannot filter on the corrupt-record column of a raw read directly;

@@ -125,20 +125,18 @@ def classification(decoded: DataFrame) -> DataFrame:
     return decoded.select("kind", "match_id", "round_number", "fetched_at", "status", "ok", "reason", "code")
 
 
-def response_key() -> Column:
-    """Rounds are keyed by round number, every other kind by match."""
-    kind = F.col("kind")
-    return F.when(kind == "round", F.col("round_number").cast("long")).otherwise(F.col("match_id"))
-
-
 def latest_usable(decoded: DataFrame, kind: str) -> DataFrame:
-    """The latest usable response of one kind per key (round number or match).
+    """The latest usable response of one kind per match; for rounds, all usable responses.
+
+    Every season has a round of each number, and a later response may omit a
+    match, so the latest mention is chosen per match by the extractors.
 
     Ties in ``fetched_at`` (rows logged twice) are broken by the body text, so
     the choice does not depend on row order.
     """
     rows = decoded.filter((F.col("kind") == kind) & F.col("ok"))
-    if kind != "round":
-        rows = rows.filter(F.col("match_id").isNotNull())
-    w = Window.partitionBy(response_key()).orderBy(F.col("fetched_at").desc(), F.col("body").desc())
+    if kind == "round":
+        return rows
+    rows = rows.filter(F.col("match_id").isNotNull())
+    w = Window.partitionBy("match_id").orderBy(F.col("fetched_at").desc(), F.col("body").desc())
     return rows.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")

@@ -11,7 +11,7 @@ from pitchlab.operators import stats as st
 from pitchlab.operators.scaling import sample_per_group, standardize
 from pitchlab.plans import features, stats
 
-from conftest import assert_same, data_dir, duck
+from table_checks import assert_same, data_dir, duck
 
 FEATURE_QUERIES = [
     ("team_match_view", features.TEAM_MATCH_VIEW_SQL),

@@ -15,6 +15,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from pitchlab.functions.numeric import to_double
 from pitchlab.operators import store as st
 from pitchlab.plans import ingest as plans
 from pitchlab.plans import store as store_plans
@@ -22,7 +23,7 @@ from pitchlab.schemas import TABLES
 from pitchlab.sources.store import Store
 from pitchlab.streaming.incremental import run_incremental
 
-from conftest import data_dir
+from table_checks import data_dir
 
 T0 = dt.datetime(2025, 1, 1, 12, 0, 0)
 
@@ -272,3 +273,30 @@ def test_stream_in_any_split_equals_batch(spark, landed_folder):
         assert a.table(t).exceptAll(b.table(t)).count() == 0, t
     again = run_incremental(spark, landed_folder, os.path.join(split, "*"), state, max_files_per_trigger=4)
     assert again.folder == streamed.folder
+
+
+def test_rounds_of_two_tournaments_keep_all_matches(spark):
+    """Made-up responses: the same round number in two tournaments, and a place beyond 50,000 in a list."""
+    from datetime import datetime
+
+    from pitchlab.operators import ingest as ig
+    from pitchlab.schemas import TABLES
+    from pitchlab.sources import landing as ld
+
+    def body(match, season):
+        return json.dumps({"events": [{
+            "id": match, "status": {"code": 100}, "season": {"id": season, "name": "x"}, "startTimestamp": 1,
+            "homeTeam": {"id": 1, "name": "a"}, "awayTeam": {"id": 2, "name": "b"}}]})
+
+    rows = [("round", None, 5, datetime(2025, 1, d), 200, body(m, s)) for d, m, s in ((1, 10, 7), (2, 20, 8), (3, 20, 8))]
+    decoded = ld.decode(spark.createDataFrame(rows, TABLES["landing"]))
+    found = ig.extract_matches(ig.accepted_events(ig.round_events(ld.latest_usable(decoded, "round"))))
+    assert sorted(r.match_id for r in found.collect()) == [10, 20]
+    ids = spark.range(60_000).select(*[ig.event_id(F.lit(m), s, F.col("id")) for m in (1, 2) for s in ("incidents", "shotmap")])
+    assert len({v for r in ids.collect() for v in r}) == 240_000
+
+
+def test_number_texts(spark):
+    texts = {"7f": None, "90d": None, "7,5": 7.5, " 3 ": 3.0, "1e3": 1000.0, ".5": 0.5, "": None, "n/a": None, None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", to_double(F.col("t")).alias("n")).collect()
+    assert {r.t: r.n for r in rows} == texts

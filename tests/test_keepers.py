@@ -11,7 +11,7 @@ from pitchlab.operators import keepers as kp
 from pitchlab.operators.scaling import clip_rescale, minmax_normalize
 from pitchlab.plans import keepers as plans
 
-from conftest import assert_same, data_dir, duck
+from table_checks import assert_same, data_dir, duck
 
 QUERIES = [
     ("shot_zones", plans.SHOT_ZONES_SQL),

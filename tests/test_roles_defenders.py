@@ -10,7 +10,7 @@ from pitchlab.operators import defenders as dm
 from pitchlab.operators import roles as rl
 from pitchlab.plans import roles as plans
 
-from conftest import assert_same, data_dir, duck
+from table_checks import assert_same, data_dir, duck
 
 
 def test_planted_groups_recovered_at_local_optimum(spark):

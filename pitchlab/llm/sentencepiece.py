@@ -32,7 +32,10 @@ SPACE = "▁"
 #: Stands for a space mark that the text itself has; no valid text contains it.
 OWN_MARK = "\udc81"
 UNKNOWN_PENALTY = 10.0
-CACHED_SEGMENTS = 400_000
+CACHED_SEGMENTS = 200_000
+#: Marks that often end a word, and letters that they often follow: a text may be cut between them if no piece has both.
+MARKS = ".,;:!?%&$#*|"
+LETTER = "[A-Za-zß-öø-ÿ]"
 
 
 @dataclass
@@ -81,7 +84,10 @@ class Vocabulary:
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces):
             return re.compile(r"(?s).+")
         line = "" if any("\n" in p for p in self.pieces) else "\n"
-        return re.compile(f"{SPACE}*[^{SPACE}{line}]+|{SPACE}+" + (f"|{line}" if line else ""))
+        after_letter = {b for p in self.pieces for a, b in zip(p, p[1:]) if re.match(LETTER, a)}
+        marks = re.escape("".join(c for c in MARKS if c not in after_letter))
+        word = f"{SPACE}*+{LETTER}++(?=[{marks}])|" if marks else ""
+        return re.compile(f"{word}{SPACE}*[^{SPACE}{line}]+|{SPACE}+" + (f"|{line}" if line else ""))
 
 
 def best_pieces(text: str, automaton: ahocorasick.Automaton, vocabulary: Vocabulary) -> tuple[int, ...]:
@@ -90,6 +96,7 @@ def best_pieces(text: str, automaton: ahocorasick.Automaton, vocabulary: Vocabul
     best = [0.0] + [-math.inf] * n
     back: list[tuple[int, int]] = [(0, -1)] * (n + 1)
     penalty = vocabulary.unknown_score
+    known = all(c in vocabulary.pieces for c in text)
     reached = 0
 
     def unknown(until: int) -> None:
@@ -101,11 +108,13 @@ def best_pieces(text: str, automaton: ahocorasick.Automaton, vocabulary: Vocabul
                 best[reached], back[reached] = best[reached - 1] + penalty, (reached - 1, -1)
 
     for last, (length, number, score) in automaton.iter(text):
-        unknown(last)
+        if not known:
+            unknown(last)
         total = best[last + 1 - length] + score
         if total > best[last + 1]:
             best[last + 1], back[last + 1] = total, (last + 1 - length, number)
-    unknown(n)
+    if not known:
+        unknown(n)
     ids: list[int] = []
     while n:
         begin, number = back[n]

@@ -46,6 +46,7 @@ class Vocabulary:
     bytes_: list[int]
     surface: list[bytes]
     unknown_score: float
+    characters: frozenset[str]
     cache: dict[str, tuple[int, ...]] = field(default_factory=dict)
 
     @classmethod
@@ -67,7 +68,8 @@ class Vocabulary:
             else:
                 pieces[piece] = (i, -math.log(2 - score) if ranks else score)
                 surface.append(piece.replace(SPACE, " ").encode())
-        return cls(pieces, bytes_, surface, min((s for _, s in pieces.values()), default=0.0) - UNKNOWN_PENALTY)
+        return cls(pieces, bytes_, surface, min((s for _, s in pieces.values()), default=0.0) - UNKNOWN_PENALTY,
+                   frozenset(p for p in pieces if len(p) == 1))
 
     def __getstate__(self):
         return self.__dict__ | {"cache": {}}
@@ -94,36 +96,38 @@ def best_pieces(text: str, automaton: ahocorasick.Automaton, vocabulary: Vocabul
     """Ids of the pieces of ``text`` with the highest sum of scores."""
     n = len(text)
     best = [0.0] + [-math.inf] * n
-    back: list[tuple[int, int]] = [(0, -1)] * (n + 1)
-    penalty = vocabulary.unknown_score
-    known = all(c in vocabulary.pieces for c in text)
+    back: list[tuple[int, int, float]] = [(1, -1, vocabulary.unknown_score)] * (n + 1)
+    known = vocabulary.characters.issuperset(text)
     reached = 0
 
     def unknown(until: int) -> None:
-        """Characters up to ``until`` where no piece of one character ends fall back to bytes."""
+        """Characters up to ``until`` that have no piece of their own may fall back to bytes."""
         nonlocal reached
         while reached < until:
             reached += 1
-            if text[reached - 1] not in vocabulary.pieces and best[reached - 1] + penalty > best[reached]:
-                best[reached], back[reached] = best[reached - 1] + penalty, (reached - 1, -1)
+            total = best[reached - 1] + vocabulary.unknown_score
+            if text[reached - 1] not in vocabulary.characters and total > best[reached]:
+                best[reached], back[reached] = total, back[0]
 
-    for last, (length, number, score) in automaton.iter(text):
+    for last, piece in automaton.iter(text):
         if not known:
             unknown(last)
-        total = best[last + 1 - length] + score
-        if total > best[last + 1]:
-            best[last + 1], back[last + 1] = total, (last + 1 - length, number)
+        end = last + 1
+        total = best[end - piece[0]] + piece[2]
+        if total > best[end]:
+            best[end] = total
+            back[end] = piece
     if not known:
         unknown(n)
     ids: list[int] = []
     while n:
-        begin, number = back[n]
+        length, number, _ = back[n]
         if number >= 0:
             ids.append(number)
         else:
-            raw = (SPACE if text[begin] == OWN_MARK else text[begin]).encode()
+            raw = (SPACE if text[n - 1] == OWN_MARK else text[n - 1]).encode()
             ids.extend(vocabulary.bytes_[b] for b in reversed(raw))
-        n = begin
+        n -= length
     return tuple(reversed(ids))
 
 

@@ -12,7 +12,7 @@ Two documents link when their sets of shingles overlap by the wanted share
    whose whole sets are compared.
 
 A shingle or a prefix may be shared by very many classes. Members of such buckets
-are first compared with two of their leaders only. Members that are then still in
+are first compared with a few leaders only. Members that are then still in
 different components are compared with each other, so every link between
 components is found without comparing all pairs of a large family of copies.
 """
@@ -36,6 +36,8 @@ SHINGLE = 5
 SHARE = (3, 4)
 #: Most shingles ranked by frequency; all others count as rare. The order decides speed, not results.
 RANKED = 1 << 19
+#: Leaders that each group is compared with before components are formed.
+LEADERS = 8
 ENTRIES_PER_TASK = 1_000_000
 
 
@@ -239,10 +241,10 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     )
 
     first = several.select("grp", "first")
-    # Two leaders per group connect large families; _across finds what they miss.
+    # A few leaders per group, mostly the same ones within a family, connect it; _across finds what they miss.
     led = (
-        shared.filter("grp != leader").groupBy("grp").agg(F.min("leader").alias("a"), F.max("leader").alias("b"))
-        .select("grp", F.explode(F.array_distinct(F.array("a", "b"))).alias("leader"))
+        shared.filter("grp != leader").groupBy("grp").agg(F.collect_set("leader").alias("leaders"))
+        .select("grp", F.explode(F.slice(F.array_sort("leaders"), 1, LEADERS)).alias("leader"))
         .join(first, "grp").withColumnRenamed("first", "v")
         .join(first.select(F.col("grp").alias("leader"), F.col("first").alias("u")), "leader")
     )

@@ -136,10 +136,7 @@ ENTRY_DDL = "part int, shingles binary, places binary, lengths binary, sizes bin
 
 
 def _shared_entries(packed: pa.Table) -> pa.Table:
-    """Index entries of shingles that more than one group has, each with the group that leads it.
-
-    The leader is the smallest group that can still be similar by size.
-    """
+    """Index entries of shingles that more than one group has, each with their number."""
     shingles, places, groups, sizes = [], [], [], []
     for r in packed.select(["shingles", "places", "lengths", "sizes"]).to_pylist():
         lengths = np.frombuffer(r["lengths"], np.int32)
@@ -157,12 +154,10 @@ def _shared_entries(packed: pa.Table) -> pa.Table:
     fresh[1:] = (s[1:] != s[:-1]) | (g[1:] != g[:-1])
     s, p, g, n = s[fresh], p[fresh], g[fresh], n[fresh]
     _, bucket, counts = np.unique(s, return_inverse=True, return_counts=True)
-    key = bucket.astype(np.int64) << 32
-    lead = np.searchsorted(key + n, key + -(-n.astype(np.int64) * SHARE[0] // SHARE[1]))
     several = counts[bucket] > 1
     return pa.table({
         "shingle": s.view(np.int64)[several], "grp": g[several], "n": n[several], "place": p[several],
-        "leader": g[lead][several],
+        "members": counts[bucket][several],
     })
 
 
@@ -223,7 +218,7 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     )
     shared = write_and_reload(
         entries.filter("part >= 0").select("part", "shingles", "places", "lengths", "sizes").groupBy("part")
-        .applyInArrow(_shared_entries, "shingle bigint, grp bigint, n int, place int, leader bigint"),
+        .applyInArrow(_shared_entries, "shingle bigint, grp bigint, n int, place int, members bigint"),
         spark, "shared-prefixes",
     )
 
@@ -241,10 +236,12 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     )
 
     first = several.select("grp", "first")
-    # A few leaders per group, mostly the same ones within a family, connect it; _across finds what they miss.
+    # A bucket is led by its member that shares most with others, such as the text that a family was copied from.
+    degree = shared.groupBy("grp").agg(F.sum("members").alias("degree"))
+    heads = shared.join(degree, "grp").groupBy("shingle").agg(F.max(F.struct("degree", "grp")).alias("head"))
     led = (
-        shared.filter("grp != leader").groupBy("grp").agg(F.collect_set("leader").alias("leaders"))
-        .select("grp", F.explode(F.slice(F.array_sort("leaders"), 1, LEADERS)).alias("leader"))
+        shared.join(heads, "shingle").filter("grp != head.grp").groupBy("grp").agg(F.collect_set("head").alias("heads"))
+        .select("grp", F.explode(F.slice(F.sort_array("heads", asc=False), 1, LEADERS)["grp"]).alias("leader"))
         .join(first, "grp").withColumnRenamed("first", "v")
         .join(first.select(F.col("grp").alias("leader"), F.col("first").alias("u")), "leader")
     )

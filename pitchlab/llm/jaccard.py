@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.llm.components import components
@@ -136,7 +136,7 @@ ENTRY_DDL = "part int, shingles binary, places binary, lengths binary, sizes bin
 
 
 def _shared_entries(packed: pa.Table) -> pa.Table:
-    """Index entries of shingles that more than one group has, each with their number."""
+    """Index entries that another group of a possible size shares, with the number of groups per shingle."""
     shingles, places, groups, sizes = [], [], [], []
     for r in packed.select(["shingles", "places", "lengths", "sizes"]).to_pylist():
         lengths = np.frombuffer(r["lengths"], np.int32)
@@ -154,7 +154,14 @@ def _shared_entries(packed: pa.Table) -> pa.Table:
     fresh[1:] = (s[1:] != s[:-1]) | (g[1:] != g[:-1])
     s, p, g, n = s[fresh], p[fresh], g[fresh], n[fresh]
     _, bucket, counts = np.unique(s, return_inverse=True, return_counts=True)
-    several = counts[bucket] > 1
+    # Entries lie by shingle and size, so those a similar set could own are one range.
+    need, whole = SHARE
+    size = n.astype(np.int64)
+    least = -(-size * need // whole)
+    most = np.minimum((size - p) * (need + whole) // need - size, size * whole // need)
+    keys = (bucket.astype(np.int64) << 32) + size
+    found = np.searchsorted(keys, keys - size + most, "right") - np.searchsorted(keys, keys - size + least, "left")
+    several = found > (size <= most)
     return pa.table({
         "shingle": s.view(np.int64)[several], "grp": g[several], "n": n[several], "place": p[several],
         "members": counts[bucket][several],
@@ -238,9 +245,11 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     first = several.select("grp", "first")
     # A bucket is led by its member that shares most with others, such as the text that a family was copied from.
     degree = shared.groupBy("grp").agg(F.sum("members").alias("degree"))
-    heads = shared.join(degree, "grp").groupBy("shingle").agg(F.max(F.struct("degree", "grp")).alias("head"))
+    heads = shared.join(degree, "grp").groupBy("shingle").agg(F.max(F.struct("degree", "grp", "n", "place")).alias("head"))
     led = (
-        shared.join(heads, "shingle").filter("grp != head.grp").groupBy("grp").agg(F.collect_set("head").alias("heads"))
+        shared.join(heads, "shingle").filter(F.col("grp") != F.col("head.grp"))
+        .filter(_possible(F.col("n"), F.col("place"), F.col("head.n"), F.col("head.place")))
+        .groupBy("grp").agg(F.collect_set(F.struct("head.degree", "head.grp")).alias("heads"))
         .select("grp", F.explode(F.slice(F.sort_array("heads", asc=False), 1, LEADERS)["grp"]).alias("leader"))
         .join(first, "grp").withColumnRenamed("first", "v")
         .join(first.select(F.col("grp").alias("leader"), F.col("first").alias("u")), "leader")
@@ -266,6 +275,16 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     )
 
 
+def _possible(n: Column, place: Column, other_n: Column, other_place: Column) -> Column:
+    """Whether two sets can be similar whose first common shingle has these places."""
+    need, whole = SHARE
+    after = F.least(n - place, other_n - other_place).cast("long")
+    return (
+        (n.cast("long") * whole >= other_n.cast("long") * need) & (other_n.cast("long") * whole >= n.cast("long") * need)
+        & (after * (need + whole) >= (n.cast("long") + other_n) * need)
+    )
+
+
 def _across(shared: DataFrame, members: DataFrame, several: DataFrame, found: DataFrame) -> DataFrame:
     """Candidate pairs of classes that share a bucket but are not connected yet.
 
@@ -284,12 +303,7 @@ def _across(shared: DataFrame, members: DataFrame, several: DataFrame, found: Da
     mixed = entries.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b")
     open_ = write_and_reload(entries.join(mixed.select("shingle"), "shingle", "left_semi"), members.sparkSession, "open")
     x, y = open_.alias("x"), open_.alias("y")
-    need, whole = SHARE
-    after = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
-    possible = (F.col("x.n") == 0) | (
-        (F.col("x.n") * whole >= F.col("y.n") * need) & (F.col("y.n") * whole >= F.col("x.n") * need)
-        & (after * (need + whole) >= (F.col("x.n") + F.col("y.n")) * need)
-    )
+    possible = (F.col("x.n") == 0) | _possible(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"))
     return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & possible).select(
         F.least("x.key", "y.key").alias("u"), F.greatest("x.key", "y.key").alias("v")
     ).distinct()

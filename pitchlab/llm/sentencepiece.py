@@ -14,13 +14,14 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
@@ -131,12 +132,16 @@ def best_pieces(text: str, automaton: ahocorasick.Automaton, vocabulary: Vocabul
     return tuple(reversed(ids))
 
 
-def encode_texts(vocabulary: Vocabulary, texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Piece ids of each text; segments between spaces are solved once and remembered."""
+def encode_texts(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Piece ids of each text; segments between spaces are solved once and remembered.
+
+    Only one text at a time is a Python string, and the ids of a batch lie in one array.
+    """
     automaton, cuts, cache = vocabulary.automaton(), vocabulary.cuts(), vocabulary.cache
-    for series in texts:
-        out = []
-        for text in series:
+    for batch in batches:
+        ids, ends = array("i"), [0]
+        for value in batch:
+            text = value.as_py()
             segments = cuts.findall(SPACE + text.replace(SPACE, OWN_MARK).replace(" ", SPACE)) if text else []
             for s in segments:
                 if s not in cache:
@@ -145,15 +150,16 @@ def encode_texts(vocabulary: Vocabulary, texts: Iterator[pd.Series]) -> Iterator
                         for again in segments:
                             cache[again] = best_pieces(again, automaton, vocabulary)
                     cache[s] = best_pieces(s, automaton, vocabulary)
-            out.append(np.fromiter(chain.from_iterable(map(cache.__getitem__, segments)), np.int32))
-        yield pd.Series(out, dtype=object)
+            ids.extend(chain.from_iterable(map(cache.__getitem__, segments)))
+            ends.append(len(ids))
+        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
 
 def encoded(text: Column, vocabulary: Vocabulary) -> Column:
     """Piece ids of ``text``; null and empty texts have none."""
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from encode_texts(vocabulary, texts)
 
     return encode(text)
@@ -163,9 +169,10 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text that piece ids stand for, without the space that encoding puts in front."""
     surface = vocabulary.surface
 
-    @F.pandas_udf(StringType())
-    def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series([b"".join([surface[i] for i in ids])[1:].decode(errors="replace") for ids in rows], dtype=object)
+    @F.arrow_udf(StringType())
+    def decode(rows: pa.Array) -> pa.Array:
+        texts = (b"".join([surface[i] for i in ids.values.to_numpy()])[1:] for ids in rows)
+        return pa.array([t.decode(errors="replace") for t in texts], pa.string())
 
     return decode(ids)
 

@@ -229,8 +229,13 @@ def per_90(df: DataFrame, cols: Sequence[str], minutes: str = "minutes_played",
     return df.withColumns(exprs)
 
 
-def profile_long(rows: DataFrame, metrics: Sequence[str], keys: Sequence[str] = ("player_id",)) -> DataFrame:
-    """Per key and metric: appearances, mean over non-NULL values and sum (0 if none)."""
+def profile_long(
+    rows: DataFrame, metrics: Sequence[str], keys: Sequence[str] = ("player_id",), beside: Sequence[str] = ()
+) -> DataFrame:
+    """Per key and metric: appearances, mean over non-NULL values and sum (0 if none).
+
+    The means of the metrics in ``beside`` also stand in every row, as ``<metric>_mean``.
+    """
     aggs = [F.count(F.lit(1)).alias("__matches")]
     for m in metrics:
         aggs += [F.avg(F.col(m).cast("double")).alias(f"__m_{m}"), F.sum(F.col(m).cast("double")).alias(f"__s_{m}")]
@@ -243,7 +248,9 @@ def profile_long(rows: DataFrame, metrics: Sequence[str], keys: Sequence[str] =
         )
         for m in metrics
     ]))
-    return wide.select(*keys, F.col("__matches").alias("matches"), stacked)
+    return wide.select(
+        *keys, F.col("__matches").alias("matches"), *[F.col(f"__m_{m}").alias(f"{m}_mean") for m in beside], stacked
+    )
 
 
 def mean_wide(rows: DataFrame, metrics: Sequence[str], keys: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlab.operators import stats as st
+from pitchlab.operators.rankings import rank_per_metric
 from pitchlab.operators.scaling import sample_per_group, standardize
 from pitchlab.plans import features, stats
 
@@ -148,3 +149,11 @@ def test_sample_per_group_repeated_rows_and_brute_force(spark):
         want += [(q, m) for q, m in rows if q == p and m in keys]
     assert sorted(flagged) == sorted(want)
     assert len({m for p, m in flagged if p == 1}) == 5
+
+
+def test_ranks_run_on_over_ranges_of_one_metric(spark):
+    rows = [("a", k, float(k // 3)) for k in range(500)] + [("b", 1, 2.0), ("b", 2, None)]
+    df = spark.createDataFrame(rows, "metric string, player_id long, mean double").repartition(6)
+    got = {(r.metric, r.player_id): r["rank"] for r in rank_per_metric(df).collect()}
+    order = sorted(range(500), key=lambda k: (-(k // 3), k))
+    assert got == {("a", k): i + 1 for i, k in enumerate(order)} | {("b", 1): 1}

@@ -300,3 +300,18 @@ def test_number_texts(spark):
     texts = {"7f": None, "90d": None, "7,5": 7.5, " 3 ": 3.0, "1e3": 1000.0, ".5": 0.5, "": None, "n/a": None, None: None}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", to_double(F.col("t")).alias("n")).collect()
     assert {r.t: r.n for r in rows} == texts
+
+
+def test_orphan_rows_are_quarantined_whole(spark, tmp_path, monkeypatch):
+    """Made-up events: one card belongs to no event and repeats, one names no player."""
+    folder, kept = str(tmp_path / "store"), str(tmp_path / "kept")
+    cards = [(1, "red", None, False), (9, "yellow", "foul", True), (9, "yellow", "foul", True)]
+    spark.createDataFrame(cards, TABLES["card_events"]).write.parquet(f"{folder}/card_events.parquet")
+    events = [(1, 5, 10, "card", 3, None), (2, 5, 11, "card", 3, 77)]
+    spark.createDataFrame(events, TABLES["match_event_base"]).write.parquet(f"{folder}/match_event_base.parquet")
+    spark.createDataFrame([], TABLES["players"]).write.parquet(f"{folder}/players.parquet")
+    monkeypatch.setattr(store_plans, "output_path", lambda spark, name: kept)
+    got = sorted(map(tuple, store_plans.check_foreign_keys(spark, folder).collect()))
+    assert got == [("card_events", "event_id", 9)] * 2 + [("match_event_base", "player_id", 77)]
+    row = spark.read.parquet(f"{kept}/card_events.parquet").select(*TABLES["card_events"].fieldNames()).first()
+    assert tuple(row) == cards[1]

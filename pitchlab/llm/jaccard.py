@@ -8,8 +8,8 @@ Two documents link when their sets of shingles overlap by the wanted share
    a shingle among their first ones, so only these prefixes are indexed.
    Classes with the same prefix and size form one group, indexed once.
 3. Groups that share a prefix shingle are candidates, if their sizes and the
-   shingles' positions allow the similarity. They are expanded to their classes,
-   whose whole sets are compared.
+   shingles' positions allow the similarity. They are expanded to their classes.
+   Bitmaps of the sets rule out most pairs; the whole sets of the rest are compared.
 
 A shingle or a prefix may be shared by very many classes. Members of such buckets
 are first compared with a few leaders only. Members that are then still in
@@ -20,9 +20,11 @@ components is found without comparing all pairs of a large family of copies.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +43,11 @@ LEADERS = 8
 ENTRIES_PER_TASK = 1_000_000
 
 
-def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+def shingle_sets(
+    batches: Iterator[pa.RecordBatch], column: str = "text"
+) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Blocks of rows with the sorted distinct shingle hashes of each text."""
-    for rows, data, offsets in blocks(batches):
+    for rows, data, offsets in blocks(batches, column):
         begins, _, hashes = words(lower(data), offsets)
         runs = runs_hash(hashes, SHINGLE)
         at = np.searchsorted(begins, offsets)
@@ -168,19 +172,47 @@ def _shared_entries(packed: pa.Table) -> pa.Table:
     })
 
 
-def _whole_sets(batches):
+def _own_texts(batches):
+    """Rows whose text has the set that ``key`` names; another text of a repeated doc_id does not."""
     for rows, sets in shingle_sets(batches):
+        own = pa.array(map(set_key, sets), pa.int64())
+        yield rows.select(["key", "text"]).filter(pc.equal(own, rows.column("key")))
+
+
+def _sketches(batches):
+    """A bitmap of each set that ``key`` names: two to four bits a shingle, one set for each shingle's hash."""
+    for rows, sets in shingle_sets(batches):
+        bits = []
+        for s in sets:
+            marks = np.zeros(max(64, 1 << (2 * len(s) - 1).bit_length()), bool)
+            marks[s % np.uint64(len(marks))] = True
+            bits.append(np.packbits(marks).tobytes())
+        own = pa.array(map(set_key, sets), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [rows.column("key"), pa.array([s.tobytes() for s in sets], pa.binary())], ["key", "shingles"]
-        )
+            [rows.column("key"), pa.array([len(s) for s in sets], pa.int64()), pa.array(bits, pa.binary())],
+            ["key", "n", "bits"],
+        ).filter(pc.equal(own, rows.column("key")))
+
+
+def _not_ruled_out(batches):
+    """Pairs whose bitmaps allow the similarity: each bit that only one set has is a shingle that the other lacks."""
+    for batch in batches:
+        hit = []
+        for m, a, n, b in zip(*(batch.column(c).to_pylist() for c in ("a_n", "a_bits", "b_n", "b_bits"))):
+            x, y = (np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool) for bits in (a, b))
+            width = min(len(x), len(y))
+            x, y = x.reshape(-1, width).any(axis=0), y.reshape(-1, width).any(axis=0)
+            common = min(m - int((x & ~y).sum()), n - int((y & ~x).sum()))
+            hit.append(common * SHARE[1] >= SHARE[0] * (m + n - common))
+        yield batch.select(["u", "v"]).filter(pa.array(hit, pa.bool_()))
 
 
 def _similar(batches):
-    """Pairs of sets that are similar enough."""
+    """Pairs of texts whose sets are similar enough."""
     for batch in batches:
+        sets = [chain.from_iterable(s for _, s in shingle_sets(iter([batch]), c)) for c in ("a_text", "b_text")]
         hit = []
-        for a, b in zip(batch.column("a_set"), batch.column("b_set")):
-            x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+        for x, y in zip(*sets):
             if len(x) > len(y):
                 x, y = y, x
             common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
@@ -188,11 +220,41 @@ def _similar(batches):
         yield batch.select(["u", "v"]).filter(pa.array(hit, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The candidate pairs (u, v) of class keys whose sets are similar."""
-    a = sets.select(F.col("key").alias("u"), F.col("shingles").alias("a_set"))
-    b = sets.select(F.col("key").alias("v"), F.col("shingles").alias("b_set"))
-    return pairs.join(a, "u").join(b, "v").select("u", "v", "a_set", "b_set").mapInArrow(_similar, "u bigint, v bigint")
+def _beside(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Pairs (u, v) of keys with the columns of ``values`` for both, as a_* and b_*."""
+    a, b = (
+        values.select(F.col("key").alias(key), *[F.col(c).alias(f"{side}_{c}") for c in values.columns if c != "key"])
+        for key, side in (("u", "a"), ("v", "b"))
+    )
+    return pairs.join(a, "u").join(b, "v")
+
+
+def _one_text_each(docs: DataFrame, signed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The classes ``keys`` with a text of one document each, or more if a doc_id is repeated."""
+    wanted = write_and_reload(
+        signed.join(keys.distinct(), "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id")),
+        docs.sparkSession, "candidates",
+    )
+    return docs.join(small(wanted, wanted.count(), 16), "doc_id").select("key", "text")
+
+
+def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The candidate pairs (u, v) of class keys whose sets are similar.
+
+    Bitmaps rule most pairs out, so that few whole texts are moved.
+    """
+    spark = docs.sparkSession
+    left = write_and_reload(
+        _beside(pairs, sketches).select("u", "v", "a_n", "a_bits", "b_n", "b_bits").mapInArrow(_not_ruled_out, "u bigint, v bigint"),
+        spark, "possible",
+    )
+    texts = write_and_reload(
+        _one_text_each(docs, signed, left.select(F.explode(F.array("u", "v")).alias("key")))
+        .mapInArrow(_own_texts, "key bigint, text string").dropDuplicates(["key"]),
+        spark, "candidate-texts",
+    )
+    similar = _beside(left, texts).select("u", "v", "a_text", "b_text").mapInArrow(_similar, "u bigint, v bigint")
+    return write_and_reload(similar, spark, "similar")
 
 
 def similarity_classes(docs: DataFrame) -> DataFrame:
@@ -229,19 +291,13 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
         spark, "shared-prefixes",
     )
 
-    # Only classes with a candidate partner need their whole sets, from one document each.
     several = members.groupBy("grp").agg(F.count("*").alias("c"), F.min("key").alias("first"))
-    wanted = write_and_reload(
-        members.join(several.filter("c > 1").select("grp").union(shared.select("grp")).distinct(), "grp", "left_semi")
-        .select("key").distinct().join(signed.groupBy("key").agg(F.min("doc_id").alias("doc_id")), "key"),
-        spark, "candidates",
-    )
-    sets = write_and_reload(
-        docs.join(small(wanted, wanted.count(), 16), "doc_id").select("key", "text")
-        .mapInArrow(_whole_sets, "key bigint, shingles binary").dropDuplicates(["key"]),
-        spark, "sets",
+    partnered = several.filter("c > 1").select("grp").union(shared.select("grp")).distinct()
+    sketches = write_and_reload(
+        _one_text_each(docs, signed, members.join(partnered, "grp", "left_semi").select("key"))
+        .mapInArrow(_sketches, "key bigint, n bigint, bits binary").dropDuplicates(["key"]),
+        spark, "sketches",
     )
-
     first = several.select("grp", "first")
     # A bucket is led by its member that shares most with others, such as the text that a family was copied from.
     degree = shared.groupBy("grp").agg(F.sum("members").alias("degree"))
@@ -257,13 +313,12 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     within = members.join(several.filter("c > 1").select("grp", F.col("first").alias("u")), "grp")
     pairs = led.select("u", "v").union(within.select("u", F.col("key").alias("v"))).filter("u != v")
     pairs = pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    links = write_and_reload(_verified(pairs, sets), spark, "similar")
+    links = _verified(pairs, sketches, docs, signed)
     found = components(links)
 
     rest = write_and_reload(_across(shared, members, several, found), spark, "pairs")
-    more = write_and_reload(_verified(rest, sets), spark, "similar")
-    if not more.isEmpty():
-        found = components(links.union(more))
+    if not rest.isEmpty():
+        found = components(links.union(_verified(rest, sketches, docs, signed)))
 
     labelled = signed.join(found.withColumnRenamed("node", "key"), "key", "left").select(
         "doc_id", "n_shingles",

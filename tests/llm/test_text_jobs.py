@@ -100,6 +100,15 @@ def test_near_copies_equal_brute_force(docs, texts):
     assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_near_copies_of_a_repeated_doc_id(spark):
+    """Made-up texts: document 1 comes twice with different texts, and each text has a near copy."""
+    rng = np.random.default_rng(8)
+    a, b = sentence(rng, 100), sentence(rng, 100)
+    rows = [(1, a), (1, b), (2, f"{a} end"), (3, f"{b} end"), (4, sentence(rng, 100))]
+    found = similarity_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_quality_counts_and_verdicts(docs, texts):
     got = {r.doc_id: r for r in judged(with_quality_counts(docs)).collect()}
     assert len(got) == len(texts)

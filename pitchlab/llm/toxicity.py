@@ -8,15 +8,18 @@ all sentences. The trained sentence scores then point at the offending ones.
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlab.llm.contamination import WORD_BYTES
 from pitchlab.llm.tables import table
-from pitchlab.llm.text_blocks import blocks, byte_table, lower, words
+from pitchlab.llm.text_blocks import WORD_BYTES, blocks, byte_table, lower, words
 
+#: Punctuation ends a word, so that a word at the end of a clause is the same word.
+LETTERS = WORD_BYTES & ~byte_table(string.punctuation.encode())
 SENTENCE_ENDS = byte_table(b".!?\n")
 FEATURES = 1 << 20
 #: Most labelled documents that the model is fitted on; all others are scored only.
@@ -24,12 +27,13 @@ TRAINING_DOCS = 8_000
 
 
 def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Feature and sentence of each word; begin and document of each sentence."""
-    begins, _, hashes = words(lower(data), offsets, WORD_BYTES)
+    """Feature and sentence of each distinct word of a sentence; begin and document of each sentence."""
+    begins, _, hashes = words(lower(data), offsets, LETTERS)
     starts = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(SENTENCE_ENDS[data]) + 1]))
     starts = starts[starts < len(data)]
     owner = np.searchsorted(offsets, starts, side="right") - 1
-    return (hashes % np.uint64(FEATURES)).astype(np.int32), np.searchsorted(starts, begins, side="right") - 1, starts, owner
+    pairs = np.unique((np.searchsorted(starts, begins, side="right") - 1) * FEATURES + (hashes % np.uint64(FEATURES)).astype(np.int64))
+    return (pairs % FEATURES).astype(np.int32), pairs // FEATURES, starts, owner
 
 
 def _training_bags(batches):
@@ -50,30 +54,52 @@ def combined(scores: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
 
 
 def fit(labels: np.ndarray, features: np.ndarray, sentence: np.ndarray, owner: np.ndarray,
-        steps: int = 200, rate: float = 0.2, decay: float = 1e-4, least_docs: int = 8) -> np.ndarray:
+        penalty: float = 1e-4, least_docs: int = 4, rate: float = 0.2, settled: float = 1e-2) -> np.ndarray:
     """Word weights, and the bias as last entry, that fit document labels through noisy-or.
 
-    Words in fewer than ``least_docs`` of the documents are left out; they would
-    let the model learn single documents by heart.
+    Words can only add to a sentence's toxicity, and each weight costs ``penalty``
+    times its size, so most are zero: thousands of free weights would learn the
+    documents by heart. Words in fewer than ``least_docs`` documents are left out
+    for the same reason. Each round works on the words that have a weight or
+    would gain one; rounds end when one lowers the loss by less than the share
+    ``settled``.
     """
+    out = np.zeros(FEATURES + 1, np.float32)
+    toxic = labels.astype(bool)
+    if toxic.all() or not toxic.any():
+        out[-1] = 30.0 if len(toxic) and toxic.all() else -30.0
+        return out
     seen = np.unique(owner[sentence].astype(np.int64) << 32 | features) & (FEATURES - 1)
     often = (np.bincount(seen, minlength=FEATURES) >= least_docs)[features]
     features, sentence = features[often], sentence[often]
     used, column = np.unique(features, return_inverse=True)
     weights, squares = np.zeros(len(used) + 1), np.full(len(used) + 1, 1e-8)
-    weights[-1] = -5.0
-    toxic = labels.astype(bool)
-    share = max(toxic.mean(), 1e-3) if len(toxic) else 1.0
-    importance = np.where(toxic, 0.5 / share, 0.5 / max(1 - share, 1e-3))
-    for _ in range(steps if len(labels) else 0):
+    # A document with the usual number of sentences starts at one half.
+    weights[-1] = np.log(np.log(2) * len(labels) / len(owner))
+    costs = np.append(np.full(len(used), penalty), 0.0)
+    importance = np.where(toxic, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
+
+    def loss_and_gradient(column: np.ndarray, sentence: np.ndarray) -> tuple[float, np.ndarray]:
         z = np.bincount(sentence, weights[column], minlength=len(owner)) + weights[-1]
         p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
         whole = np.clip(combined(p, owner, len(labels)), 1e-6, 1 - 1e-9)
         slope = p * (np.where(toxic, -(1 - whole) / whole, 1.0) * importance)[owner] / len(labels)
-        gradient = np.append(np.bincount(column, slope[sentence], minlength=len(used)), slope.sum()) + decay * np.append(weights[:-1], 0)
-        squares += gradient ** 2
-        weights -= rate * gradient / np.sqrt(squares)
-    out = np.zeros(FEATURES + 1, np.float32)
+        loss = -np.mean(importance * np.log(np.where(toxic, whole, 1 - whole))) + costs @ weights
+        return loss, np.append(np.bincount(column, slope[sentence], minlength=len(used)), slope.sum())
+
+    before = np.inf
+    while True:
+        loss, gradient = loss_and_gradient(column, sentence)
+        if before - loss < settled * loss:
+            break
+        before = loss
+        live = ((weights > 0) | (gradient < -costs))[column]
+        live_column, live_sentence = column[live], sentence[live]
+        for _ in range(100):
+            gradient = loss_and_gradient(live_column, live_sentence)[1]
+            squares += gradient ** 2
+            weights -= rate * (gradient + costs) / np.sqrt(squares)
+            weights[:-1] = np.maximum(weights[:-1], 0)
     out[used], out[-1] = weights[:-1], weights[-1]
     return out
 

@@ -80,3 +80,21 @@ def test_toxic_sentence_is_found(spark):
         if r.toxic and r.score >= 0.5:
             assert "grumbold" in r.text.encode()[r.worst_begin:r.worst_begin + r.worst_bytes].decode()
     assert all(r.score == 0 and r.worst_begin is None for r in got if r.doc_id >= 900)
+
+
+def test_rare_toxic_documents_are_found_among_many_words(spark):
+    """Made-up texts: a tenth are toxic by one of five invented words; some repeat one harmless word many times."""
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(1600):
+        sentences = [" ".join(f"v{k}" for k in rng.zipf(1.3, 10) % 3000) for _ in range(25)]
+        if i % 10 == 0:
+            sentences[i % 25] += f" grumbold{i // 10 % 5}"
+        elif i % 10 == 1:
+            sentences[0] = f"v{i % 70} " * 100
+        rows.append((i, ". ".join(sentences) + ".", int(i % 10 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    weights = train(docs.select("doc_id", "text"), docs.filter("doc_id < 1000").select("doc_id", "toxic"))
+    got = [(r.doc_id % 10 == 0, r.score >= 0.5) for r in scored(docs.filter("doc_id >= 1000"), weights).collect()]
+    assert np.mean([found for toxic, found in got if toxic]) > 0.95
+    assert np.mean([found for toxic, found in got if not toxic]) < 0.01

@@ -25,16 +25,29 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return judged(with_quality_counts(rows).drop("text")).filter("kept").select("row.*")
 
 
+def in_order(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Documents numbered by ascending doc_id, those without one last.
+
+    Returns the number as doc_id, text, and the document as ``row``. The numbers
+    are written, so that each row keeps its own even if a doc_id is null or repeated.
+    """
+    rows = packed(docs).orderBy(F.col("row.doc_id").asc_nulls_last(), F.xxhash64("row.text"))
+    rows = write_and_reload(rows.select(F.monotonically_increasing_id().alias("doc_id"), "row"), spark, "numbered")
+    return rows.select("doc_id", "row.text", "row")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near copies."""
-    classes = similarity_classes(docs)
-    first = write_and_reload(classes.filter("doc_id = component_id").select("doc_id").distinct(), spark, "first-copies")
-    return docs.join(small(first, first.count(), 8), "doc_id", "left_semi").select(*docs.columns)
+    rows = in_order(spark, docs)
+    first = similarity_classes(rows).filter("doc_id = component_id").select("doc_id")
+    first = write_and_reload(first, spark, "first-copies")
+    return rows.join(small(first, first.count(), 8), "doc_id", "left_semi").select("row.*")
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without what earlier ones already say; those with nothing new go."""
-    cut = without_repeats(docs).withColumn("text", whole_characters(F.col("kept")))
+    cut = without_repeats(in_order(spark, docs))
+    cut = cut.select(F.col("row").withField("text", whole_characters(F.col("kept"))).alias("row")).select("row.*")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.filter(F.col("text").rlike(r"\S")).select(*docs.columns)
@@ -42,9 +55,10 @@ def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def unseen_by_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no phrase with the benchmark."""
-    found = benchmark_matches(docs.select(F.col("doc_id").alias("row_id"), "text"), table(spark, folder, "benchmark"))
-    hit = write_and_reload(found.filter("n_hit > 0").select(F.col("row_id").alias("doc_id")).distinct(), spark, "contaminated")
-    return docs.join(small(hit, hit.count(), 8), "doc_id", "left_anti").select(*docs.columns)
+    rows = in_order(spark, docs)
+    found = benchmark_matches(rows.select(F.col("doc_id").alias("row_id"), "text"), table(spark, folder, "benchmark"))
+    hit = write_and_reload(found.filter("n_hit > 0").select(F.col("row_id").alias("doc_id")), spark, "contaminated")
+    return rows.join(small(hit, hit.count(), 8), "doc_id", "left_anti").select("row.*")
 
 
 def with_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

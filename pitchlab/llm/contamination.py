@@ -28,10 +28,10 @@ WORD_BYTES = byte_table(bytes([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x
 WINDOWS_PER_PASS = 500_000
 
 INDEX = pa.schema([
-    ("docs", pa.binary()), ("ends", pa.binary()), ("terms", pa.binary()), ("counts", pa.binary()),
+    ("docs", pa.list_(pa.int64())), ("ends", pa.binary()), ("terms", pa.binary()), ("counts", pa.binary()),
     ("places", pa.binary()), ("hits", pa.binary()), ("found", pa.binary()), ("near", pa.binary()),
 ])
-INDEX_DDL = ("docs binary, ends binary, terms binary, counts binary, places binary, "
+INDEX_DDL = ("docs array<bigint>, ends binary, terms binary, counts binary, places binary, "
              "hits binary, found binary, near binary")
 
 
@@ -42,7 +42,7 @@ def _post(batches):
         order = np.argsort(hashes, kind="stable")
         terms, counts = np.unique(hashes, return_counts=True)
         yield pa.RecordBatch.from_pydict({
-            "docs": [rows.column("row_id").to_numpy().tobytes()],
+            "docs": [rows.column("row_id").to_pylist()],
             "ends": [np.searchsorted(begins, offsets[1:]).astype(np.int32).tobytes()],
             "terms": [terms.tobytes()], "counts": [counts.astype(np.int32).tobytes()],
             "places": [order.astype(np.int32).tobytes()], "hits": [b""], "found": [b""], "near": [b""],
@@ -175,13 +175,13 @@ def _report(names: list[str]):
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                ids, ends = np.frombuffer(row["docs"], np.int64), np.frombuffer(row["ends"], np.int32).astype(np.int64)
+                ids, ends = row["docs"], np.frombuffer(row["ends"], np.int32).astype(np.int64)
                 total = int(ends[-1])
                 hits = np.unpackbits(np.frombuffer(row["hits"], np.uint8), count=total) if row["hits"] else np.zeros(total, np.uint8)
                 so_far = np.append(0, np.cumsum(hits, dtype=np.int64))
                 begins = np.append(0, ends[:-1])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(ids), pa.array(ends - begins), pa.array(so_far[ends] - so_far[begins]),
+                    pa.array(ids, pa.int64()), pa.array(ends - begins), pa.array(so_far[ends] - so_far[begins]),
                     pa.array(items(row["found"], len(ids)), pa.list_(pa.string())),
                     pa.array(items(row["near"], len(ids)), pa.list_(pa.string())),
                 ], ["row_id", "n_words", "n_hit", "items", "near_items"])

@@ -65,8 +65,9 @@ def set_key(shingles: np.ndarray) -> int:
 def _signatures(batches):
     for rows, sets in shingle_sets(batches):
         yield pa.RecordBatch.from_arrays(
-            [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_key, sets), pa.int64())],
-            ["doc_id", "n_shingles", "key"],
+            [rows.column("doc_id"), rows.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
+             pa.array(map(set_key, sets), pa.int64())],
+            ["doc_id", "text_hash", "n_shingles", "key"],
         )
 
 
@@ -230,12 +231,14 @@ def _beside(pairs: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def _one_text_each(docs: DataFrame, signed: DataFrame, keys: DataFrame) -> DataFrame:
-    """The classes ``keys`` with a text of one document each, or more if a doc_id is repeated."""
+    """The classes ``keys`` with a text of one document each, or more if a row is repeated."""
     wanted = write_and_reload(
-        signed.join(keys.distinct(), "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id")),
+        signed.join(keys.distinct(), "key", "left_semi").groupBy("key")
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("one")).select("key", "one.doc_id", "one.text_hash"),
         docs.sparkSession, "candidates",
     )
-    return docs.join(small(wanted, wanted.count(), 16), "doc_id").select("key", "text")
+    wanted = small(wanted, wanted.count(), 24).withColumnRenamed("doc_id", "wanted_id")
+    return docs.join(wanted, "text_hash").filter(F.col("doc_id").eqNullSafe(F.col("wanted_id"))).select("key", "text")
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -263,12 +266,13 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text; other columns are ignored. Returns doc_id,
     n_shingles and component_id, the least doc_id of the group. Null, empty and
     blank texts link with nothing; equal texts are always in one group. A repeated
-    doc_id keeps one row per input row.
+    doc_id keeps one row per input row. Rows without a doc_id link like others;
+    component_id is null only if no row of the group has one.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = write_and_reload(
-        docs.mapInArrow(_signatures, "doc_id bigint, n_shingles bigint, key bigint"), spark, "signatures"
+        docs.mapInArrow(_signatures, "doc_id bigint, text_hash bigint, n_shingles bigint, key bigint"), spark, "signatures"
     )
     common = (
         docs.mapInArrow(_common_shingles, "shingle bigint, n bigint")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import new_passages, one_of_each, unseen_by_benchmark
 from pitchlab.llm.chat import escaped, read_back, training_windows, unescaped
 from pitchlab.llm.contamination import benchmark_matches
 from pitchlab.llm.html_text import main_text, with_main_text
@@ -109,6 +110,39 @@ def test_near_copies_of_a_repeated_doc_id(spark):
     assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
 
 
+def test_near_copies_through_rows_without_doc_id(spark):
+    """Made-up texts: two near copies are linked only by a text that has no doc_id."""
+    rng = np.random.default_rng(9)
+    w = sentence(rng, 120).split()
+    rows = [(1, " ".join(w[:100])), (None, " ".join(w[10:110])), (2, " ".join(w[20:120])), (None, sentence(rng, 90))]
+    found = similarity_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 1), (1, 1), (2, 1)]
+
+
+def test_stages_decide_by_row(spark, tmp_path):
+    """Made-up documents with null and repeated doc_ids."""
+    rng = np.random.default_rng(10)
+    a, b, c, d, phrase = (sentence(rng, n) for n in (80, 80, 80, 80, 12))
+    spark.createDataFrame([(1, phrase)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def kept(stage, rows):
+        frame = spark.createDataFrame(rows, "doc_id long, text string")
+        return sorted(((r.doc_id or 0, r.text) for r in stage(spark, frame, str(tmp_path)).collect()))
+
+    rows = [(None, a), (None, b), (1, c), (1, c), (1, d), (None, d)]
+    assert kept(one_of_each, rows) == sorted([(0, a), (0, b), (1, c), (1, d)])
+    assert kept(new_passages, rows) == sorted([(0, a), (0, b), (1, c), (1, d)])
+    rows = [(None, a), (None, f"{b} {phrase}"), (1, c), (1, f"{d} {phrase}")]
+    assert kept(unseen_by_benchmark, rows) == sorted([(0, a), (1, c)])
+
+
+def test_benchmark_phrases_in_rows_without_id(spark):
+    """Made-up texts."""
+    docs = spark.createDataFrame([(None, "seven green boats"), (4, "none")], "row_id long, text string")
+    found = benchmark_matches(docs, spark.createDataFrame([(1, "green boats")], "item_id long, text string"))
+    assert {r.row_id: r.n_hit for r in found.collect()} == {None: 2, 4: 0}
+
+
 def test_quality_counts_and_verdicts(docs, texts):
     got = {r.doc_id: r for r in judged(with_quality_counts(docs)).collect()}
     assert len(got) == len(texts)

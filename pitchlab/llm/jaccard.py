@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from pitchlab.llm.components import components
 from pitchlab.llm.tables import small, table
-from pitchlab.llm.text_blocks import blocks, lower, mix, runs_hash, words
+from pitchlab.llm.text_blocks import BLOCK_BYTES, blocks, lower, mix, runs_hash, words
 from pitchlab.session import write_and_reload
 
 SHINGLE = 5
@@ -44,10 +44,10 @@ ENTRIES_PER_TASK = 1_000_000
 
 
 def shingle_sets(
-    batches: Iterator[pa.RecordBatch], column: str = "text"
+    batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Blocks of rows with the sorted distinct shingle hashes of each text."""
-    for rows, data, offsets in blocks(batches, column):
+    for rows, data, offsets in blocks(batches, column, limit):
         begins, _, hashes = words(lower(data), offsets)
         runs = runs_hash(hashes, SHINGLE)
         at = np.searchsorted(begins, offsets)

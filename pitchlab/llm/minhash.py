@@ -45,6 +45,8 @@ SYMBOLS, LANE = 6, 10
 CHUNKS = 22
 #: Most differing symbols of two signatures; must stay below twice the number of chunks.
 DISTANCE = 43
+#: Text hashed at a time, which takes about fifty times as much memory.
+TEXT_BYTES = 1 << 20
 
 _LOW = sum(((1 << LANE - 1) - 1) << LANE * k for k in range(SYMBOLS))
 _HIGH = sum(1 << LANE * k + LANE - 1 for k in range(SYMBOLS))
@@ -65,7 +67,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size, set key and signature of each document; equal sets of a block are signed once."""
-    for rows, sets in shingle_sets(batches):
+    for rows, sets in shingle_sets(batches, limit=TEXT_BYTES):
         keys = [set_key(s) for s in sets]
         distinct = {k: s for k, s in zip(keys, sets) if len(s)}
         chunks = signatures(list(distinct.values())) if distinct else np.zeros((0, CHUNKS), np.int64)
@@ -102,7 +104,7 @@ def _close(x: str, y: str) -> Column:
 
 def _own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows whose text has the set that ``key`` names; another text of a repeated doc_id does not."""
-    for rows, sets in shingle_sets(batches):
+    for rows, sets in shingle_sets(batches, limit=TEXT_BYTES):
         yield rows.select(["key", "text"]).filter(pc.equal(pa.array(map(set_key, sets), pa.int64()), rows.column("key")))
 
 
@@ -115,7 +117,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     need, whole = SHARE
     for batch in batches:
-        sets = [chain.from_iterable(s for _, s in shingle_sets(iter([batch]), c)) for c in ("a_text", "b_text")]
+        sets = [chain.from_iterable(s for _, s in shingle_sets(iter([batch]), c, TEXT_BYTES)) for c in ("a_text", "b_text")]
         linked, sizes, n_apart, apart = [], [], [], []
         for x, y, led in zip(*sets, batch.column("led").to_pylist()):
             added = np.setdiff1d(x, y, assume_unique=True)

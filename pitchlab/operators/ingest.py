@@ -84,37 +84,56 @@ def extract_matches(accepted: DataFrame) -> DataFrame:
     return latest.select(*[f.name for f in TABLES["matches"].fields])
 
 
-def extract_competitions(accepted: DataFrame, default: Competition = Competition()) -> DataFrame:
-    """Season rows with their tournament; the default pair first, then first seen wins."""
+def competition_mentions(accepted: DataFrame, default: Competition = Competition()) -> DataFrame:
+    """The first mention (``seen``) of every pair of season and tournament."""
     e = F.col("e")
     ut = e["tournament"]["uniqueTournament"]
     mentions = accepted.select(
-        F.struct(F.lit(1).alias("seed"), F.col("fetched_at"), F.col("pos")).alias("__order"),
+        F.struct(F.lit(1).alias("seed"), F.col("fetched_at"), F.col("pos")).alias("seen"),
         F.coalesce(ut["id"], F.lit(default.tournament_id)).alias("tournament_id"),
         F.coalesce(ut["name"], F.lit(default.tournament_name)).alias("tournament_name"),
         F.coalesce(ut["category"]["name"], F.lit(default.tournament_country)).alias("country_name"),
         F.coalesce(e["season"]["id"], F.lit(default.season_id)).alias("season_id"),
         F.coalesce(e["season"]["name"], F.lit(default.season_name)).alias("season_name"),
     )
+    first = mentions.groupBy("season_id", "tournament_id").agg(
+        F.min_by(F.struct("seen", "season_name", "tournament_name", "country_name"), F.col("seen")).alias("m")
+    )
+    return first.select("season_id", "tournament_id", "m.*")
+
+
+def first_competitions(mentions: DataFrame, default: Competition = Competition()) -> DataFrame:
+    """Season rows with their tournament; the default pair first, then first seen wins."""
     seed = mentions.sparkSession.createDataFrame(
-        [((0, None, 0), default.tournament_id, default.tournament_name, default.tournament_country,
-          default.season_id, default.season_name)],
+        [(default.season_id, default.tournament_id, (0, None, 0), default.season_name,
+          default.tournament_name, default.tournament_country)],
         mentions.schema,
     )
     allm = seed.unionByName(mentions)
     seasons = allm.groupBy("season_id").agg(
-        F.min_by(F.struct("season_name", "tournament_id"), F.col("__order")).alias("s")
+        F.min_by(F.struct("season_name", "tournament_id"), F.col("seen")).alias("s")
     ).select("season_id", "s.season_name", "s.tournament_id")
     tournaments = allm.groupBy("tournament_id").agg(
-        F.min_by(F.struct("tournament_name", "country_name"), F.col("__order")).alias("t")
+        F.min_by(F.struct("tournament_name", "country_name"), F.col("seen")).alias("t")
     ).select("tournament_id", "t.tournament_name", "t.country_name")
     return seasons.join(tournaments, "tournament_id", "left").select(
         "season_id", "season_name", "tournament_id", "tournament_name", "country_name"
     )
 
 
-def extract_teams(accepted: DataFrame) -> DataFrame:
-    """Team rows from both sides; latest fetch, then later position, then away over home."""
+def extract_competitions(accepted: DataFrame, default: Competition = Competition()) -> DataFrame:
+    """Season rows of the accepted matches with their tournament, the default pair first."""
+    return first_competitions(competition_mentions(accepted, default), default)
+
+
+def last_seen(mentions: DataFrame, *keys: str) -> DataFrame:
+    """The mention with the greatest ``seen`` of every key."""
+    rest = [c for c in mentions.columns if c not in keys]
+    return mentions.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("seen")).alias("m")).select(*keys, "m.*")
+
+
+def team_mentions(accepted: DataFrame) -> DataFrame:
+    """The latest mention of every team: fetch time, then list position, then away over home."""
     e = F.col("e")
     sides = accepted.select(
         "fetched_at", "pos",
@@ -124,11 +143,15 @@ def extract_teams(accepted: DataFrame) -> DataFrame:
         )),
     )
     rows = sides.select(
-        "fetched_at", "pos", "side", F.col("t.id").alias("team_id"), F.col("t.name").alias("name"),
+        F.col("t.id").alias("team_id"), F.struct("fetched_at", "pos", "side").alias("seen"), F.col("t.name").alias("name"),
         F.col("t.country.name").alias("country"),
     ).filter(F.col("team_id").isNotNull())
-    latest = _latest(rows, ["team_id"], [F.col("fetched_at"), F.col("pos"), F.col("side")])
-    return latest.select("team_id", "name", "country")
+    return last_seen(rows, "team_id")
+
+
+def extract_teams(accepted: DataFrame) -> DataFrame:
+    """Team rows from both sides; the latest mention wins."""
+    return team_mentions(accepted).select("team_id", "name", "country")
 
 
 # --- team statistics ------------------------------------------------------------
@@ -353,15 +376,16 @@ DOUBLE_PLAYER_STATS = ("goals_prevented", "expected_goals", "expected_assists")
 
 def lineup_entries(lineups: DataFrame) -> DataFrame:
     """One row per listed squad member: side, position in the list, entry (NULL for a side without players)."""
+    origin = [c for c in RESPONSE if c in lineups.columns]
     sides = lineups.select(
-        "match_id", "fetched_at",
+        *origin,
         F.inline(F.array(
             F.struct(F.lit(True).alias("is_home"), F.col("lineups_doc.home").alias("s")),
             F.struct(F.lit(False).alias("is_home"), F.col("lineups_doc.away").alias("s")),
         )),
     )
     return sides.select(
-        "match_id", "fetched_at", "is_home", F.col("s.formation").alias("formation"),
+        *origin, "is_home", F.col("s.formation").alias("formation"),
         F.posexplode_outer(F.col("s.players")).alias("pos", "entry"),
     )
 
@@ -370,16 +394,26 @@ def _side_rank(is_home: Column) -> Column:
     return F.when(is_home, 0).otherwise(1)
 
 
-def extract_lineup_players(entries: DataFrame) -> DataFrame:
-    """Player rows; latest fetch, then away after home, then later position wins."""
+#: The response that mentions a player.
+RESPONSE = ("match_id", "kind", "fetched_at", "body")
+
+
+def lineup_mentions(entries: DataFrame) -> DataFrame:
+    """The last mention of every player in each lineups response: away after home, then later position."""
     p = F.col("entry.player")
+    origin = [c for c in RESPONSE if c in entries.columns]
     rows = entries.filter(p["id"].isNotNull()).select(
-        "fetched_at", "pos", _side_rank(F.col("is_home")).alias("side"),
-        p["id"].alias("player_id"), p["name"].alias("name"), to_int(p["height"]).alias("height_cm"),
+        *origin, p["id"].alias("player_id"),
+        F.struct("fetched_at", F.array(_side_rank(F.col("is_home")), F.col("pos")).alias("place")).alias("seen"),
+        p["name"].alias("name"), to_int(p["height"]).alias("height_cm"),
         p["position"].alias("primary_position"), p["country"]["name"].alias("country_name"),
     )
-    latest = _latest(rows, ["player_id"], [F.col("fetched_at"), F.col("side"), F.col("pos")])
-    return latest.select(*[f.name for f in TABLES["players"].fields])
+    return last_seen(rows, "player_id", *origin)
+
+
+def extract_lineup_players(entries: DataFrame) -> DataFrame:
+    """Player rows of the latest lineups that list them."""
+    return last_seen(lineup_mentions(entries), "player_id").select(*TABLES["players"].fieldNames())
 
 
 def extract_player_stats(entries: DataFrame, match_teams: DataFrame) -> DataFrame:
@@ -561,36 +595,42 @@ def missed_penalties(shots: DataFrame) -> DataFrame:
     )
 
 
-def harvest_event_players(incidents: DataFrame, shotmaps: DataFrame) -> DataFrame:
-    """Players mentioned in incidents and shotmaps; the last mention per player wins."""
+def event_mentions(incidents: DataFrame, shotmaps: DataFrame) -> DataFrame:
+    """The last mention of every player in each incidents and shotmap response, named or not."""
 
     def mention(path_idx: int, person: Column) -> Column:
         return F.struct(F.lit(path_idx).alias("path"), F.lit(0).alias("sub"), person.alias("who"))
 
-    inc = incidents.select("fetched_at", F.posexplode("incidents_doc.incidents").alias("pos", "i"))
+    inc = incidents.select(*RESPONSE, F.posexplode("incidents_doc.incidents").alias("pos", "i"))
     direct = inc.select(
-        "fetched_at", "pos",
+        *RESPONSE, "pos",
         F.inline(F.array(
             mention(0, F.col("i.player")), mention(1, F.col("i.playerIn")),
             mention(2, F.col("i.playerOut")), mention(3, F.col("i.assist1")),
         )),
     )
-    actions = inc.select("fetched_at", "pos", F.posexplode("i.footballPassingNetworkAction").alias("a_pos", "a")).select(
-        "fetched_at", "pos",
+    actions = inc.select(*RESPONSE, "pos", F.posexplode("i.footballPassingNetworkAction").alias("a_pos", "a")).select(
+        *RESPONSE, "pos",
         F.inline(F.array(
             F.struct(F.lit(4).alias("path"), (F.col("a_pos") * 2).alias("sub"), F.col("a.player").alias("who")),
             F.struct(F.lit(4).alias("path"), (F.col("a_pos") * 2 + 1).alias("sub"), F.col("a.goalkeeper").alias("who")),
         )),
     )
     from_incidents = direct.unionByName(actions).withColumn("src", F.lit(0))
-    shots = shotmaps.select("fetched_at", F.posexplode("shotmap_doc.shotmap").alias("pos", "s")).select(
-        "fetched_at", "pos",
+    shots = shotmaps.select(*RESPONSE, F.posexplode("shotmap_doc.shotmap").alias("pos", "s")).select(
+        *RESPONSE, "pos",
         F.inline(F.array(mention(0, F.col("s.player")), mention(1, F.col("s.goalkeeper")))),
     ).withColumn("src", F.lit(1))
-    allm = from_incidents.unionByName(shots).filter(F.col("who.id").isNotNull())
-    order = F.struct("fetched_at", "src", "pos", "path", "sub")
-    last = allm.groupBy(F.col("who.id").alias("player_id")).agg(F.max_by(F.col("who"), order).alias("w"))
-    return last.filter(F.col("w.name").isNotNull()).select(
-        "player_id", F.col("w.name").alias("name"), to_int(F.col("w.height")).alias("height_cm"),
-        F.col("w.position").alias("primary_position"), F.lit(None).cast("string").alias("country_name"),
+    rows = from_incidents.unionByName(shots).filter(F.col("who.id").isNotNull()).select(
+        *RESPONSE, F.col("who.id").alias("player_id"),
+        F.struct("fetched_at", F.array("src", "pos", "path", "sub").alias("place")).alias("seen"),
+        F.col("who.name").alias("name"), to_int(F.col("who.height")).alias("height_cm"),
+        F.col("who.position").alias("primary_position"), F.lit(None).cast("string").alias("country_name"),
     )
+    return last_seen(rows, "player_id", *RESPONSE)
+
+
+def harvest_event_players(incidents: DataFrame, shotmaps: DataFrame) -> DataFrame:
+    """Players mentioned in incidents and shotmaps; the last mention per player wins, and needs a name."""
+    last = last_seen(event_mentions(incidents, shotmaps), "player_id")
+    return last.filter(F.col("name").isNotNull()).select(*TABLES["players"].fieldNames())

@@ -19,11 +19,20 @@ from pitchlab.sources.store import Store
 
 
 class Landed:
-    """Decoded responses of one landing table and the selections built on them."""
+    """Decoded responses of one landing table and the selections built on them.
 
-    def __init__(self, store: Store, landing: DataFrame | None = None, key: tuple = ()):
+    ``decoded`` and ``teams`` hand over responses that are decoded already and the
+    teams of their matches.
+    """
+
+    def __init__(self, store: Store, landing: DataFrame | None = None, key: tuple = (),
+                 decoded: DataFrame | None = None, teams: DataFrame | None = None):
         self.store = store
         self.spark = store.spark
+        self.teams = teams
+        if decoded is not None:
+            self.key, self.decoded = (store.folder, uuid.uuid4().hex), decoded
+            return
         raw = landing if landing is not None else store.landing
         if landing is not None and not key:
             key = (uuid.uuid4().hex,)  # a table handed over is known by this object only
@@ -44,6 +53,8 @@ class Landed:
 
     def match_teams(self) -> DataFrame:
         """Known matches: the batch's matches over the stored ones (batch wins)."""
+        if self.teams is not None:
+            return self.teams
 
         def build() -> DataFrame:
             batch = self.matches().select("match_id", "home_team_id", "away_team_id")

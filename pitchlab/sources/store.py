@@ -9,6 +9,7 @@ the way in (the analytics treat a missing value as NULL only).
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +27,15 @@ def clean_double(c: Column) -> Column:
     return F.when(F.isnan(c) | c.isin(math.inf, -math.inf), F.lit(None)).otherwise(c)
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
-    """Cast ``df`` to the table's schema, in the table's column order."""
+def conform(df: DataFrame, table: str, beside: Sequence[str] = ()) -> DataFrame:
+    """Cast ``df`` to the table's schema, in the table's column order, followed by the columns ``beside``."""
     cols = []
     for field in TABLES[table].fields:
         c = F.col(field.name).cast(field.dataType)
         if isinstance(field.dataType, DoubleType):
             c = clean_double(c)
         cols.append(c.alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *beside)
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

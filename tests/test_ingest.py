@@ -19,7 +19,7 @@ from pitchlab.functions.numeric import to_double
 from pitchlab.operators import store as st
 from pitchlab.plans import ingest as plans
 from pitchlab.plans import store as store_plans
-from pitchlab.schemas import TABLES
+from pitchlab.schemas import STORE_TABLES, TABLES
 from pitchlab.sources.store import Store
 from pitchlab.streaming.incremental import run_incremental
 
@@ -247,7 +247,7 @@ def test_ingest_rerun_changes_nothing(spark, landed_folder):
     first = store_plans.run_ingest(spark, landed_folder)
     flags = {r.match_id: (r.statistics_ok, r.lineups_ok, r.events_ok) for r in first.outcomes.collect()}
     assert flags == {501: (True, True, True)}
-    second = store_plans.run_ingest(spark, first.folder)
+    second = store_plans.run_ingest(spark, first.folder, Store(spark, landed_folder).landing)
     a, b = Store(spark, first.folder), Store(spark, second.folder)
     for t in ["teams", "players", "matches", "player_match_stats", "team_match_stats", "match_event_base",
               "shot_events", "card_events", "goal_events"]:
@@ -258,21 +258,41 @@ def test_ingest_rerun_changes_nothing(spark, landed_folder):
     assert players[1001].country_name == "Land"
 
 
+def partition_files(folder: str, table: str) -> dict[str, set[str]]:
+    root = os.path.join(folder, f"{table}.parquet")
+    return {d: set(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if "=" in d}
+
+
 def test_stream_in_any_split_equals_batch(spark, landed_folder):
-    rows = landing_rows()
+    """The first file holds an older lineup with a player whom the newer one omits; the rest arrive newest first."""
+    older = ("lineups", 501, 1, ts(25), 200, json.dumps({"home": {"players": [
+        {"position": "D", "player": {"id": 3001, "name": "Left Out", "position": "D"}}]}}))
+    rows = [older, *sorted(landing_rows(), key=lambda r: r[3], reverse=True)]
     split = tempfile.mkdtemp(prefix="pitchlab-split-")
-    # Newest responses first, one file each: arrival order is the reverse of fetch order.
-    for i, row in enumerate(sorted(rows, key=lambda r: r[3], reverse=True)):
+    for i, row in enumerate(rows):
         spark.createDataFrame([row], TABLES["landing"]).write.parquet(os.path.join(split, f"part-{i:03d}"))
     state = tempfile.mkdtemp(prefix="pitchlab-state-")
-    streamed = run_incremental(spark, landed_folder, os.path.join(split, "*"), state, max_files_per_trigger=4)
-    full = store_plans.run_ingest(spark, landed_folder)
-    assert sorted(map(tuple, streamed.outcomes.collect())) == sorted(map(tuple, full.outcomes.collect()))
-    a, b = Store(spark, streamed.folder), Store(spark, full.folder)
-    for t in ["players", "team_match_stats", "player_match_stats", "match_event_base"]:
-        assert a.table(t).exceptAll(b.table(t)).count() == 0, t
-    again = run_incremental(spark, landed_folder, os.path.join(split, "*"), state, max_files_per_trigger=4)
-    assert again.folder == streamed.folder
+    streamed = run_incremental(spark, landed_folder, os.path.join(split, "*"), state, max_files_per_trigger=7)
+    full = store_plans.run_ingest(spark, landed_folder, spark.createDataFrame(rows, TABLES["landing"]))
+
+    def same(streamed, full):
+        assert sorted(map(tuple, streamed.outcomes.collect())) == sorted(map(tuple, full.outcomes.collect()))
+        a, b = Store(spark, streamed.folder), Store(spark, full.folder)
+        for t in STORE_TABLES:
+            assert a.table(t).exceptAll(b.table(t)).count() == 0 and b.table(t).exceptAll(a.table(t)).count() == 0, t
+
+    same(streamed, full)
+    assert Store(spark, streamed.folder).players.filter("player_id = 3001").count() == 0
+    before = partition_files(streamed.folder, "player_match_stats")
+    again = run_incremental(spark, landed_folder, os.path.join(split, "*"), state)
+    assert again.folder == streamed.folder and partition_files(again.folder, "player_match_stats") == before
+
+    newer = ("lineups", 501, 1, ts(90), 200, older[5])
+    spark.createDataFrame([newer], TABLES["landing"]).write.parquet(os.path.join(split, "part-900"))
+    grown = run_incremental(spark, landed_folder, os.path.join(split, "*"), state)
+    after = partition_files(grown.folder, "player_match_stats")
+    assert {d for d in before if after[d] != before[d]} <= {"season_id=41", "season_id=__HIVE_DEFAULT_PARTITION__"}
+    assert Store(spark, grown.folder).players.filter("player_id = 3001").count() == 1
 
 
 def test_rounds_of_two_tournaments_keep_all_matches(spark):

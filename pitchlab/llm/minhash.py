@@ -225,12 +225,6 @@ def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
     return placed.withColumn("component", F.coalesce("component", "key"))
 
 
-def _mixed(members: DataFrame, group: str) -> DataFrame:
-    """Members of groups that hold several components."""
-    mixed = members.groupBy(group).agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b")
-    return members.join(mixed.select(group), group, "left_semi")
-
-
 def _by_differences(led: DataFrame, found: DataFrame) -> DataFrame:
     """Pairs of unconnected classes that differ from their common leader in the same shingles.
 
@@ -242,7 +236,8 @@ def _by_differences(led: DataFrame, found: DataFrame) -> DataFrame:
         "key", "component", "n", "n_apart", (F.col("n_apart") - F.col("at")).alias("left"),
         F.xxhash64("leader", "shingle").alias("difference"),
     )
-    apart = write_and_reload(_mixed(apart, "difference"), led.sparkSession, "differences")
+    mixed = apart.groupBy("difference").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b")
+    apart = write_and_reload(apart.join(mixed.select("difference"), "difference", "left_semi"), led.sparkSession, "differences")
     x, y = apart.alias("x"), apart.alias("y")
     need, whole = SHARE
     common = F.least("x.left", "y.left")
@@ -257,9 +252,11 @@ def _far_from_leader(crowds: DataFrame, led: DataFrame, classes: DataFrame, foun
     near = led.select("leader", "key", F.lit(True).alias("near"))
     members = _placed(crowds.join(near, ["leader", "key"], "left"), found)
     members = members.withColumn("near", F.coalesce("near", F.col("key") == F.col("leader")))
-    far = members.filter("not near").select("bucket").distinct()
+    open_ = members.groupBy("bucket").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"), F.every("near").alias("all_near")
+    ).filter("a != b and not all_near")
     members = write_and_reload(
-        _mixed(members.join(far, "bucket", "left_semi"), "bucket").join(classes.drop("one"), "key"), led.sparkSession, "open-buckets"
+        members.join(open_.select("bucket"), "bucket", "left_semi").join(classes.drop("one"), "key"), led.sparkSession, "open-buckets"
     )
     x, y = members.filter("not near").alias("x"), members.alias("y")
     apart = (F.col("x.component") != F.col("y.component")) & (F.col("y.near") | (F.col("x.key") < F.col("y.key")))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlab.llm.tables import table
+from pitchlab.llm.tables import packed, table, unpacked
 from pitchlab.session import write_and_reload
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -131,12 +131,13 @@ def judged(counted: DataFrame) -> DataFrame:
     """
     counted = write_and_reload(counted, counted.sparkSession, "quality-counts")
     limits = adaptive_limits(counted)
-    on = F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("source").eqNullSafe(F.col("g_source"))
-    inside = ~F.col("base_failed")
+    row = F.col("row")
+    inside = ~row["base_failed"]
     for rate in RATES:
-        inside &= F.col(rate).between(F.col("limits")[rate]["low"], F.col("limits")[rate]["high"])
-    out = counted.join(limits, on, "left")
-    return out.withColumn("kept", F.coalesce(inside, F.lit(False))).drop("g_lang", "g_source", "limits")
+        inside &= row[rate].between(F.col("limits")[rate]["low"], F.col("limits")[rate]["high"])
+    on = row["lang"].eqNullSafe(F.col("g_lang")) & row["source"].eqNullSafe(F.col("g_source"))
+    out = packed(counted).join(limits, on, "left").withColumn("kept", F.coalesce(inside, F.lit(False)))
+    return out.select(*unpacked(out, counted.columns, ["kept"]))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ def _finite(value: Column) -> Column:
 def to_double(raw: Column) -> Column:
     """Trimmed text as a double; a comma is a decimal point; junk, NaN and infinities give NULL."""
     text = F.regexp_replace(F.trim(raw.cast("string")), ",", ".")
-    return _finite(_try_cast(F.regexp_extract(text, _NUMBER_TEXT, 0), "double"))
+    return _plain_number(text)
 
 
 def to_int(raw: Column, type_name: str = "int") -> Column:
@@ -37,6 +37,11 @@ def _strip_pct(c: Column) -> Column:
     return F.regexp_replace(c, r"^[% ]+|[% ]+$", "")
 
 
+def _plain_number(c: Column) -> Column:
+    """Text that is a number as a whole as a double; anything else gives NULL."""
+    return _finite(_try_cast(F.regexp_extract(c, _NUMBER_TEXT, 0), "double"))
+
+
 def stat_value(raw: Column) -> Column:
     """Type one statistic display string.
 
@@ -64,7 +69,7 @@ def stat_value(raw: Column) -> Column:
     t = _try_cast(F.trim(t_txt), "int")
     after = F.substring(text, F.instr(text, "(") + 1, 1 << 30)
     inner = _strip_pct(F.substring_index(F.substring_index(after, "(", 1), ")", 1))
-    stated_val = _finite(_try_cast(inner, "double"))
+    stated_val = _plain_number(inner)
     stated = F.bround(stated_val / 100.0, 4)
     stated_ok = (inner == "") | stated_val.isNotNull()
     computed = F.bround(F.try_divide(s.cast("double"), F.nullif(t, F.lit(0)).cast("double")), 4)
@@ -75,7 +80,7 @@ def stat_value(raw: Column) -> Column:
     )
     ratio_ok = fraction_ok & s.isNotNull() & t.isNotNull() & stated_ok
 
-    pct_num = F.bround(_finite(_try_cast(_strip_pct(text), "double")) / 100.0, 4)
+    pct_num = F.bround(_plain_number(_strip_pct(text)) / 100.0, 4)
     plain = to_double(text)
 
     number = F.when(is_blank | is_ratio, F.lit(None)).when(is_pct, pct_num).otherwise(plain)

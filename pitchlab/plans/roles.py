@@ -117,19 +117,15 @@ def player_roles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_player_roles(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write players and their comma-joined roles as a CSV folder with a header; read it back."""
+    """Write players and their comma-joined roles as a CSV folder with a header; returns the rows written."""
     roles = role_table(Store(spark, folder))
     out = roles.select("player_id", "name", F.coalesce(F.array_join("roles", ","), F.lit("")).alias("roles"))
     path = path or output_path(spark, "player_roles_csv")
-    options = {
-        "header": "true", "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false", "quoteAll": "true", "emptyValue": '""', "nullValue": "",
-    }
-    out.write.mode("overwrite").options(**options).csv(path)
-    # On reading, emptyValue would stand for an empty field, which here means no role.
-    del options["emptyValue"]
-    back = spark.read.schema("player_id long, name string, roles string").options(**options).csv(path)
-    return back.withColumn("roles", F.coalesce(F.col("roles"), F.lit("")))
+    out.write.mode("overwrite").options(
+        header="true", encoding="UTF-8", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+        quoteAll="true", emptyValue='""', nullValue="",
+    ).csv(path)
+    return out
 
 
 def _default_watch(store: Store) -> DataFrame:

@@ -15,7 +15,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from pitchlab.functions.numeric import to_double
+from pitchlab.functions.numeric import stat_value, to_double
 from pitchlab.operators import store as st
 from pitchlab.plans import ingest as plans
 from pitchlab.plans import store as store_plans
@@ -322,6 +322,12 @@ def test_number_texts(spark):
     assert {r.t: r.n for r in rows} == texts
 
 
+def test_percentages_must_be_numbers(spark):
+    texts = {"7f%": (None, None), "50%": ("float", None), "10/20 (50f%)": ("ratio", None), "10/20 (50%)": ("ratio", 10)}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", stat_value(F.col("t")).alias("v")).collect()
+    assert {r.t: (r.v.kind, r.v.successful) for r in rows} == texts
+
+
 def test_orphan_rows_are_quarantined_whole(spark, tmp_path, monkeypatch):
     """Made-up events: one card belongs to no event and repeats, one names no player."""
     folder, kept = str(tmp_path / "store"), str(tmp_path / "kept")

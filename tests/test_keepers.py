@@ -96,7 +96,7 @@ def test_rescale_constant_is_null(spark):
 
 def test_final_metric_choice(spark):
     df = spark.createDataFrame([(1, 60.0, 80.0), (2, 80.0, 80.0), (3, None, 80.0)], "k int, volume double, quality double")
-    out = df.select("k", better_score(F.col("volume"), F.col("quality")).alias("f")).collect()
+    out = df.select("k", kp.better_score(F.col("volume"), F.col("quality")).alias("f")).collect()
     got = {r.k: r.f for r in out}
     assert got[1] == pytest.approx(72.0)
     assert got[2] == pytest.approx(80.0)

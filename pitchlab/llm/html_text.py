@@ -1,10 +1,12 @@
 """Main text of web pages, found by a vote of all pages of a host.
 
-Each page scores its containers by the running text they hold. A container is
-named by its path of tags and classes without numbers, so pages from one
-template agree on it. The path with most text over all pages of a host wins, and
-every page is read again from the winning path. A page without it uses its own
-best container.
+A container is scored by all running text in it and below it. Each page names the
+deepest container that holds its whole article: headings and lead next to a
+section belong to it, so the search never goes below text of its own. Containers
+are known by their path of tags and classes without numbers, so pages from one
+template agree. The path with most text over all pages of a host wins, and every
+page is read again from there. A page of another template, which has little or
+nothing at the winning path, uses its own container.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,84 +27,137 @@ from pitchlab.session import write_and_reload
 
 #: Comments, elements whose content is not text, tags with their attributes, other markup.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title|select)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?:\s[^>]*)?/>"
+    r"|<(script|style|noscript|template|textarea|svg|title|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>", re.S | re.I)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub "
                    "sup time tt u var wbr".split())
 CONTAINERS = frozenset("article body div main section td".split())
+TEXT_BLOCKS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
 #: Elements and class words that mark what is around an article.
 AROUND = frozenset("aside button footer form head iframe menu nav dialog".split())
 AROUND_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|masthead|menu|"
-    r"modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"(?:^|[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|masthead|menu|modal|nav\w*|"
+    r"newsletter|notices?|popup|promo\w*|replies|sidebar|sponsor\w*|subscribe|toolbar|widget)(?:$|[_-])")
+#: Words that mark surroundings on a box, but not on a paragraph or heading.
+BOX_WORDS = re.compile(r"(?:^|[_-])(?:related|share|sharing|social)(?:$|[_-])|^(?:(?:global|page|site|top)[_-])?(?:footer|header)$")
+#: Classes that tell what a page has or lacks, not what the element is.
+LAYOUT_WORDS = re.compile(r"^(?:has|no|with|without)[_-]|[_-](?:open|closed|enabled|disabled)$")
+COMMENT_WORDS = re.compile(r"^comments?(?:$|[_-])")
 
 
-def text_parts(page: str) -> Iterator[tuple[str, str]]:
-    """Each piece of text outside menus, adverts and the like, with the path of its containers.
+class Element(NamedTuple):
+    """An open element: its container path, and whether it lies around the article or in a link."""
+
+    tag: str
+    path: str
+    around: bool
+    linked: bool
+
+
+def is_around(tag: str, names: list[str], path: str) -> bool:
+    """Whether an element with these class words is a menu, advert, comment or the like."""
+    names = [x for x in names if not LAYOUT_WORDS.search(x)]
+    if tag in ("html", "body"):
+        return False
+    if tag in ("article", "main"):
+        return any(COMMENT_WORDS.search(x) for x in names)
+    if tag == "header":
+        return not re.search(r"/(?:article|main)(?:[./]|$)", path)
+    return (tag in AROUND or any(AROUND_WORDS.search(x) for x in names)
+            or tag not in TEXT_BLOCKS and any(BOX_WORDS.search(x) for x in names))
+
+
+def text_parts(page: str) -> Iterator[tuple[str, str, bool]]:
+    """Each piece of text outside menus, adverts and the like: container path, text, whether it is a link.
 
     The end of a block yields a space. A page header counts as surroundings
     unless it is inside an article.
     """
-    open_: list[tuple[str, str, bool]] = [("", "", False)]
+    open_ = [Element("", "", False, False)]
     at = 0
     for m in MARKUP.finditer(page):
-        if m.start() > at and not open_[-1][2]:
-            yield open_[-1][1], html.unescape(page[at:m.start()])
+        here = open_[-1]
+        if m.start() > at and not here.around:
+            yield here.path, html.unescape(page[at:m.start()]), here.linked
         at = m.end()
         tag = (m[3] or "").lower()
-        if tag and tag not in INLINE and not open_[-1][2]:
-            yield open_[-1][1], " "
+        if tag and tag not in INLINE and not here.around:
+            yield here.path, " ", False
         if not tag or tag in VOID:
             continue
         if m[2]:
-            depth = next((k for k in range(len(open_) - 1, 0, -1) if open_[k][0] == tag), 0)
+            depth = next((k for k in range(len(open_) - 1, 0, -1) if open_[k].tag == tag), 0)
             if depth:
                 del open_[depth:]
-                if tag not in INLINE and not open_[-1][2]:
-                    yield open_[-1][1], " "
+                if tag not in INLINE and not open_[-1].around:
+                    yield open_[-1].path, " ", False
             continue
-        if tag == "p" and open_[-1][0] == "p":
+        if tag == "p" and here.tag == "p":
             open_.pop()
-        _, path, around = open_[-1]
-        names = " ".join(x.strip("\"'") for x in ATTRIBUTE.findall(m[4] or ""))
-        around = (around or tag in AROUND or bool(AROUND_WORDS.search(names)) and tag not in ("html", "body")
-                  or tag == "header" and "article" not in path)
+        _, path, around, linked = open_[-1]
+        names = " ".join(x.strip("\"'") for x in ATTRIBUTE.findall(m[4] or "")).lower().split()
+        around = around or is_around(tag, names, path)
         if tag in CONTAINERS:
-            path += "/" + ".".join([tag, *sorted(re.sub(r"\d+", "", names).lower().split())])
+            path += "/" + ".".join([tag, *sorted(re.sub(r"[\d/]+", "", " ".join(names)).split())])
         if not (m[4] or "").endswith("/") or tag not in INLINE:
-            open_.append((tag, path, around))
-    if at < len(page) and not open_[-1][2]:
-        yield open_[-1][1], html.unescape(page[at:])
+            open_.append(Element(tag, path, around, linked or tag == "a"))
+    if at < len(page) and not open_[-1].around:
+        yield open_[-1].path, html.unescape(page[at:]), open_[-1].linked
 
 
-def container_scores(page: str) -> dict[str, int]:
-    """Characters of text directly in each container path."""
-    scores: dict[str, int] = defaultdict(int)
-    for path, text in text_parts(page):
-        scores[path] += len(text.strip())
-    return {p: n for p, n in scores.items() if n}
+def article_path(parts: list[tuple[str, str, bool]]) -> tuple[str, int]:
+    """The deepest container that holds a page's whole article, and its characters of running text.
+
+    The search starts at the page and enters a container while nothing but links
+    stands beside it and it holds nearly all text; half is enough for an element
+    that says it is the article or main part. It ends at an article.
+    """
+    own: dict[str, int] = defaultdict(int)
+    below: dict[str, int] = defaultdict(int)
+    inner: dict[str, set[str]] = defaultdict(set)
+    for path, text, linked in parts:
+        own[path] += 0 if linked else len(text.strip())
+    for path, n in own.items():
+        below[path] += n
+        while path:
+            outer = path.rpartition("/")[0]
+            inner[outer].add(path)
+            below[outer] += n
+            path = outer
+    at = ""
+    while not own[at] and inner[at] and not at.rpartition("/")[2].startswith("article"):
+        best = max(inner[at], key=lambda p: (below[p], p))
+        named = best.rpartition("/")[2].startswith(("article", "main"))
+        if below[best] < (0.5 if named else 0.9) * below[at]:
+            break
+        at = best
+    return at, below[at]
 
 
 def main_text(page: str, path: str | None) -> str:
-    """Text of all containers at ``path`` or below, or of the page's own best one if it has none."""
+    """Text of all containers at ``path`` or below, or of the page's own article if that holds twice as much."""
     parts = list(text_parts(page))
-    inside = [t for p, t in parts if path is not None and (p == path or p.startswith(path + "/"))]
-    if not "".join(inside).strip():
-        scores = container_scores(page)
-        best = max(scores, key=lambda p: (scores[p], p), default=None)
-        inside = [t for p, t in parts if best is not None and (p == best or p.startswith(best + "/"))]
-    return " ".join("".join(inside).split())
+
+    def inside(top: str) -> list[tuple[str, str, bool]]:
+        return [x for x in parts if x[0] == top or x[0].startswith(top + "/")]
+
+    own, size = article_path(parts)
+    found = inside(path) if path is not None else []
+    if 2 * sum(len(t.strip()) for _, t, linked in found if not linked) < size or not found:
+        found = inside(own)
+    return " ".join("".join(t for _, t, _ in found).split())
 
 
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Scores of a batch's containers, summed per host and path."""
+    """The article paths of a batch's pages with their text, summed per host and path."""
     for pages in batches:
         total: dict[tuple[str, str], int] = defaultdict(int)
         for host, page in zip(pages["host"], pages["html"]):
-            for path, score in container_scores(page or "").items():
+            path, score = article_path(list(text_parts(page or "")))
+            if score:
                 total[host, path] += score
         yield pd.DataFrame([(h, p, n) for (h, p), n in total.items()], columns=["host", "path", "score"])
 

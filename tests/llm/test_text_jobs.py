@@ -188,3 +188,32 @@ def test_main_text_of_pages(spark):
     got = {r.page_id: r.text for r in with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {1: "A & b First bold. Second line x", 2: "", 3: "plain text", 4: ""}
     assert main_text("<p>unclosed <b>mark", None) == "unclosed mark"
+
+
+@pytest.mark.parametrize("page, want", [
+    ("<article><h1>Head</h1><p>lead</p><section>a much longer section of text</section></article>",
+     "Head lead a much longer section of text"),
+    ("<body><main><section class='a'>short one</section><section class='b'>the longer section</section></main></body>",
+     "short one the longer section"),
+    ("<body><div class='post'><div class='entry-header'><h1>Head</h1></div><p class='share price'>Prices rose.</p></div></body>",
+     "Head Prices rose."),
+    ("<article><p>before</p><svg-icon name='x'></svg-icon><svg/><p>after</p></article>", "before after"),
+    ("<body class='has-sidebar'><a href='#x'>Skip</a><div class='no-sidebar'><p>kept text</p></div><div class='sidebar'>no</div></body>",
+     "kept text"),
+    ("<main><article class='post comments-open'><header><h1>Head</h1></header><p>text</p><footer>no</footer></article>"
+     "<article class='comment'>no no no no no no</article></main>", "Head text"),
+    ("<body><header class='site-header'>no</header><div>teaser</div><article><p>an article of some length</p></article></body>",
+     "an article of some length"),
+])
+def test_whole_articles(page, want):
+    """Made-up pages whose articles are nested, split or named unusually."""
+    assert main_text(page, None) == want
+
+
+def test_host_with_two_templates(spark):
+    """Pages of the rarer template keep their article, though the host's path has a few words there (made-up pages)."""
+    often = "<body><article><h1>Title</h1><p>{} words of the usual template</p></article></body>"
+    rare = "<body><article>Advice</article><div class='story'><h1>Other</h1><p>{}</p></div></body>".format("a long story " * 9)
+    rows = [(i, "http://h.example/x", often.format(i)) for i in range(5)] + [(5, "http://h.example/y", rare)]
+    got = {r.page_id: r.text for r in with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i} words of the usual template" for i in range(5)} | {5: "Other" + " a long story" * 9}

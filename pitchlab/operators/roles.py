@@ -1,8 +1,8 @@
 """Player roles from clustering per-90 profiles.
 
 Per position, players with enough minutes are described by per-90 rates of a
-fixed feature set, standardised, and split with k-means (MLlib, several seeded
-starts, the lowest within-cluster cost kept). Clusters are then named from
+fixed feature set, standardised, and split with k-means (several seeded starts,
+the lowest within-cluster cost kept). Clusters are then named from
 their centres: the wide defender is the one who crosses most, and so on.
 Only cluster centres (k rows) ever reach the driver, to pick the names.
 """
@@ -18,9 +18,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlab.operators.clusters import cluster_groups
 from pitchlab.operators.scaling import standardize
 from pitchlab.schemas import PLAYER_STAT_COLUMNS
 
@@ -62,9 +63,11 @@ def player_totals(
     metrics: Sequence[str] = TOTAL_METRICS,
     min_minutes_exclusive: int = 15,
     min_total_minutes: int = 450,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Per player: total minutes, NULL-as-0 sums and per-90 rates, one column each.
 
+    Players are summed apart for each value of the columns ``by``, which come first.
     Columns: ``player_id``, ``position``, ``minutes``, ``<m>__total`` and ``<m>``
     (the per-90 rate) for every metric.
     """
@@ -75,13 +78,13 @@ def player_totals(
         "ground_duel_lost": F.col("duels_lost") - F.col("aerials_lost"),
         "dribble_att": F.col("ground_duels_total"),
     })
-    sums = cohort.groupBy("player_id").agg(
+    sums = cohort.groupBy(*by, "player_id").agg(
         F.sum("minutes_played").cast("bigint").alias("minutes"),
         *[F.coalesce(F.sum(F.col(m).cast("double")), F.lit(0.0)).alias(f"{m}__total") for m in metrics],
     )
     kept = sums.filter(F.col("minutes") >= min_total_minutes)
     return kept.select(
-        "player_id", F.lit(position).alias("position"), "minutes",
+        *by, "player_id", F.lit(position).alias("position"), "minutes",
         *[F.col(f"{m}__total") for m in metrics],
         *[(F.col(f"{m}__total") / F.col("minutes") * 90.0).alias(m) for m in metrics],
     )
@@ -143,33 +146,10 @@ def _in_fixed_order(vectors: DataFrame, parts: int = 8) -> DataFrame:
     return keyed.repartition(parts, "__key").sortWithinPartitions("__key").drop("__key")
 
 
-def best_kmeans(vectors: DataFrame, k: int, seed: int = 2025, starts: int = 10):
-    """Fit k-means from ``starts`` seeds and keep the lowest within-cluster cost.
-
-    A tolerance of 0 runs Lloyd iterations until no centre moves, so every
-    point ends assigned to its nearest cluster mean. Ties in cost go to the
-    earliest start, so the choice does not depend on which fit finished first.
-    """
-
-    def fit(data: DataFrame, i: int):
-        model = settled_kmeans(data, k, seed + i)
-        return model.summary.trainingCost, i, model
-
-    fits = _fit_all(vectors, fit, list(range(starts)))
-    return min(fits, key=lambda f: (f[0], f[1]))[2]
-
-
 def cluster(vectors: DataFrame, k: int, seed: int = 2025, starts: int = 10, keys: Sequence[str] = ("player_id",)) -> DataFrame:
-    """Cluster label per row of an assembled table."""
-    point = vector_to_array(F.col("features"))
-    if vectors.select(point).distinct().count() <= k:
-        # No more distinct points than clusters: each point is its own centre
-        # (cost 0), numbered by the smallest key holding it.
-        firsts = vectors.groupBy(point.alias("__point")).agg(F.min(F.struct(*keys)).alias("__first"))
-        ids = firsts.select("__point", (F.row_number().over(Window.orderBy("__first")) - 1).alias("cluster"))
-        return vectors.withColumn("__point", point).join(ids, "__point").select(*keys, F.col("cluster").cast("int"))
-    model = best_kmeans(vectors, k, seed, starts)
-    return model.transform(vectors).select(*keys, F.col("prediction").cast("int").alias("cluster"))
+    """Cluster label per row of an assembled table; with fewer distinct points than ``k``, one label for each."""
+    rows = vectors.select(*keys, F.lit(k).alias("k"), vector_to_array("features").alias("x"), F.lit("all").alias("__group"))
+    return cluster_groups(rows, ["__group"], keys, seed, starts, fewer=True).select(*keys, "cluster")
 
 
 def kmeans_sweep(vectors: DataFrame, ks: Sequence[int] = range(2, 10), seed: int = 2025) -> DataFrame:

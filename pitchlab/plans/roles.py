@@ -6,16 +6,18 @@ session and store folder and reused by every job that needs them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.operators import roles as rl
-from pitchlab.operators.scaling import sample_per_group
+from pitchlab.operators.clusters import cluster_groups
+from pitchlab.operators.scaling import sample_per_group, standardize
 from pitchlab.plans import features as fplans
-from pitchlab.session import output_path, reuse_written
-from pitchlab.sources.store import Store
+from pitchlab.session import output_path, reuse_written, write_and_reload
+from pitchlab.sources.store import Store, conform, table_path
 
 POSITION_NAMES = {"D": "defenders", "M": "midfielders", "F": "forwards"}
 
@@ -27,15 +29,23 @@ def per90_table(store: Store, position: str) -> DataFrame:
     )
 
 
+def scaled_points(rows: DataFrame, position: str, features: Sequence[str], k: int, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Rows of one position as points to cluster: features standardised within ``by``."""
+    scaled = standardize(rows, features, by, "__z")
+    return scaled.select(
+        *by, F.lit(position).alias("position"), *keys, F.lit(k).alias("k"), F.array(*[f"{f}__z" for f in features]).alias("x"))
+
+
 def clustering(store: Store, position: str, seed: int = 2025, starts: int = 10) -> DataFrame:
-    """(player_id, cluster) of one position, fitted once per session."""
-    feats = rl.POSITION_FEATURES[position]
+    """(player_id, cluster) of one position; all positions are fitted together, once per session."""
 
     def build() -> DataFrame:
-        vectors = rl.assemble(per90_table(store, position), feats)
-        return rl.cluster(vectors, rl.CLUSTER_COUNTS[position], seed, starts)
+        points = [scaled_points(per90_table(store, p), p, rl.POSITION_FEATURES[p], k, ["player_id"])
+                  for p, k in rl.CLUSTER_COUNTS.items()]
+        return cluster_groups(reduce(DataFrame.union, points), ["position"], ["player_id"], seed, starts, fewer=True)
 
-    return reuse_written(store.spark, (store.folder, position, seed, starts), "clusters", build)
+    found = reuse_written(store.spark, (store.folder, seed, starts), "clusters", build)
+    return found.filter(F.col("position") == position).select("player_id", "cluster")
 
 
 def player_totals_per90(spark: SparkSession, folder: str, position: str = "D") -> DataFrame:
@@ -99,6 +109,52 @@ def infer_roles(spark: SparkSession, folder: str) -> DataFrame:
     return role_assignments(Store(spark, folder))
 
 
+def _season_names(profiles: DataFrame) -> DataFrame:
+    """Role of every season's clusters of one position by the rule for their centres, a few rows per season."""
+    position = profiles.first()
+    if position is None:
+        return profiles.select("season_id", "position", "cluster", F.lit(None).cast("string").alias("role"))
+    features = rl.POSITION_FEATURES[position.position]
+    centres: dict[int, dict[int, dict[str, float]]] = {}
+    for r in profiles.groupBy("season_id", "cluster").agg(*[F.avg(f).alias(f) for f in features]).collect():
+        centres.setdefault(r.season_id, {})[r.cluster] = r.asDict()
+    rows = [(season, position.position, cluster, role) for season, found in centres.items()
+            for cluster, role in rl.name_clusters(position.position, found).items()]
+    return profiles.sparkSession.createDataFrame(rows, "season_id long, position string, cluster int, role string")
+
+
+def player_roles_by_season(
+    spark: SparkSession, folder: str, seed: int = 2025, starts: int = 10,
+    names: Mapping[tuple[int, str, int], str] | None = None,
+) -> DataFrame:
+    """Role of every outfield player in each season, to follow players who change roles.
+
+    Every season and position is standardised and clustered alone. ``names`` maps
+    (season_id, position, cluster) to a role and replaces the naming rule. A season with
+    fewer different players than clusters leaves cluster and role NULL.
+    """
+    stats = conform(spark.read.parquet(table_path(folder, "league_player_match_stats")), "player_match_stats")
+    matches = spark.read.parquet(table_path(folder, "league_matches")).select("match_id", F.col("season_id").cast("long"))
+    stats = stats.join(matches, "match_id")
+    profiles, points = {}, []
+    for position, features in [(p, rl.POSITION_FEATURES[p]) for p in rl.CLUSTER_COUNTS]:
+        totals = rl.player_totals(stats, position, features, by=["season_id"])
+        profiles[position] = write_and_reload(totals, spark, "season-profiles")
+        points.append(scaled_points(
+            profiles[position], position, features, rl.CLUSTER_COUNTS[position], ["player_id"], ["season_id"]))
+    found = cluster_groups(reduce(DataFrame.union, points), ["season_id", "position"], ["player_id"], seed, starts)
+    found = write_and_reload(found, spark, "season-clusters")
+    key = ["season_id", "position", "player_id"]
+    if names is None:
+        clustered = found.filter("cluster IS NOT NULL")
+        roles = reduce(DataFrame.union, [_season_names(p.join(clustered, key)) for p in profiles.values()])
+    else:
+        roles = spark.createDataFrame([(*k, role) for k, role in names.items()], "season_id long, position string, cluster int, role string")
+    minutes = reduce(DataFrame.union, [p.select(*key, "minutes") for p in profiles.values()])
+    return minutes.join(found, key).join(roles, ["season_id", "position", "cluster"], "left").select(
+        "season_id", "player_id", "position", "minutes", "cluster", "role")
+
+
 def role_table(store: Store) -> DataFrame:
     """Every player with the sorted roles earned by clustering or keeping goal; written out."""
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlab.llm.tables import packed, table, unpacked
+from pitchlab.llm.tables import packed, small, table, unpacked
 from pitchlab.session import write_and_reload
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -123,23 +123,27 @@ def adaptive_limits(counted: DataFrame, width: float = 6.0, min_docs: int = 200,
     return joined.select(F.col("g_lang"), F.col("g_source"), pick.alias("limits"))
 
 
-def judged(counted: DataFrame) -> DataFrame:
-    """The rows of :func:`with_quality_counts` with the verdict ``kept``.
-
-    The counted rows are written once, so texts are read a single time. A
-    document passes if no base rule fails and every rate lies within its limits.
-    """
-    counted = write_and_reload(counted, counted.sparkSession, "quality-counts")
-    limits = adaptive_limits(counted)
+def within_limits(counted: DataFrame, limits: DataFrame) -> DataFrame:
+    """Counted rows with the verdict ``kept``: no base rule fails and every rate lies within its limits."""
+    limits = write_and_reload(limits, counted.sparkSession, "quality-limits")
     row = F.col("row")
     inside = ~row["base_failed"]
     for rate in RATES:
         inside &= row[rate].between(F.col("limits")[rate]["low"], F.col("limits")[rate]["high"])
     on = row["lang"].eqNullSafe(F.col("g_lang")) & row["source"].eqNullSafe(F.col("g_source"))
-    out = packed(counted).join(limits, on, "left").withColumn("kept", F.coalesce(inside, F.lit(False)))
+    out = packed(counted).join(small(limits, limits.count(), 300), on, "left").withColumn("kept", F.coalesce(inside, F.lit(False)))
     return out.select(*unpacked(out, counted.columns, ["kept"]))
 
 
+def judged(counted: DataFrame) -> DataFrame:
+    """The rows of :func:`with_quality_counts` with the verdict ``kept``.
+
+    The counted rows are written once, so texts are read a single time.
+    """
+    counted = write_and_reload(counted, counted.sparkSession, "quality-counts")
+    return within_limits(counted, adaptive_limits(counted))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and quality verdict of every document."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang", "source")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitchlab.llm.contamination import benchmark_matches
 from pitchlab.llm.jaccard import similarity_classes
-from pitchlab.llm.quality import judged, with_quality_counts
+from pitchlab.llm.quality import adaptive_limits, with_quality_counts, within_limits
 from pitchlab.llm.repeats import whole_characters, without_repeats
 from pitchlab.llm.sentencepiece import tokenized
 from pitchlab.llm.tables import packed, small, table
@@ -20,33 +20,45 @@ from pitchlab.session import write_and_reload
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    rows = packed(docs).select("row", "row.text", "row.lang", "row.source")
-    return judged(with_quality_counts(rows).drop("text")).filter("kept").select("row.*")
+    """Documents that pass the quality rules.
 
+    Texts are counted twice, for the limits and for the verdicts, so that none is
+    written in between. Documents without words go, and repeated rows share a verdict.
+    """
+    counted = with_quality_counts(packed(docs).select("row", "row.text", "row.lang", "row.source")).drop("text")
+    return within_limits(counted, adaptive_limits(counted)).filter("kept").select("row.*")
 
-def in_order(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Documents numbered by ascending doc_id, those without one last.
 
-    Returns the number as doc_id, text, and the document as ``row``. The numbers
-    are written, so that each row keeps its own even if a doc_id is null or repeated.
-    """
-    rows = packed(docs).orderBy(F.col("row.doc_id").asc_nulls_last(), F.xxhash64("row.text"))
-    rows = write_and_reload(rows.select(F.monotonically_increasing_id().alias("doc_id"), "row"), spark, "numbered")
-    return rows.select("doc_id", "row.text", "row")
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Documents as ``row``, each with a written ``row_id`` of its own, even if its doc_id is null or repeated."""
+    return write_and_reload(packed(docs).select(F.monotonically_increasing_id().alias("row_id"), "row"), spark, "numbered")
+
+
+#: Documents come in order of doc_id, those without one last, and rows that share one by their texts.
+ORDER = ("no_id", "doc_id", "text_hash", "row_id")
+
+
+def places(rows: DataFrame) -> DataFrame:
+    """The columns that put numbered documents in order, without their texts."""
+    return rows.select(F.col("row.doc_id").isNull().alias("no_id"), "row.doc_id", F.xxhash64("row.text").alias("text_hash"), "row_id")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    rows = in_order(spark, docs)
-    first = similarity_classes(rows).filter("doc_id = component_id").select("doc_id")
-    first = write_and_reload(first, spark, "first-copies")
-    return rows.join(small(first, first.count(), 8), "doc_id", "left_semi").select("row.*")
+    """The first document of each group of near copies; documents without words are in no group and stay."""
+    rows = numbered(spark, docs)
+    groups = similarity_classes(rows.select(F.col("row_id").alias("doc_id"), "row.text"))
+    groups = groups.select(F.col("doc_id").alias("row_id"), "component_id")
+    first = places(rows).join(groups, "row_id").groupBy("component_id").agg(F.min(F.struct(*ORDER)).alias("first"))
+    first = write_and_reload(first.select("first.row_id"), spark, "first-copies")
+    return rows.join(small(first, first.count(), 8), "row_id", "left_semi").select("row.*")
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without what earlier ones already say; those with nothing new go."""
-    cut = without_repeats(in_order(spark, docs))
+    """Documents without what earlier ones already say; those with nothing new go, and so do null and blank ones."""
+    rows = numbered(spark, docs)
+    order = places(rows).orderBy(*ORDER).select("row_id", F.monotonically_increasing_id().alias("doc_id"))
+    order = write_and_reload(order, spark, "order")
+    cut = without_repeats(rows.join(small(order, order.count(), 16), "row_id").select("doc_id", "row.text", "row"))
     cut = cut.select(F.col("row").withField("text", whole_characters(F.col("kept"))).alias("row")).select("row.*")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -54,11 +66,11 @@ def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def unseen_by_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that share no phrase with the benchmark."""
-    rows = in_order(spark, docs)
-    found = benchmark_matches(rows.select(F.col("doc_id").alias("row_id"), "text"), table(spark, folder, "benchmark"))
-    hit = write_and_reload(found.filter("n_hit > 0").select(F.col("row_id").alias("doc_id")), spark, "contaminated")
-    return rows.join(small(hit, hit.count(), 8), "doc_id", "left_anti").select("row.*")
+    """Documents that share no phrase with the benchmark; those without words stay."""
+    rows = numbered(spark, docs)
+    found = benchmark_matches(rows.select("row_id", "row.text"), table(spark, folder, "benchmark"))
+    hit = write_and_reload(found.filter("n_hit > 0").select("row_id"), spark, "contaminated")
+    return rows.join(small(hit, hit.count(), 8), "row_id", "left_anti").select("row.*")
 
 
 def with_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pitchlab.llm.quality import adaptive_limits, with_quality_counts, within_li
 from pitchlab.llm.repeats import whole_characters, without_repeats
 from pitchlab.llm.sentencepiece import tokenized
 from pitchlab.llm.tables import packed, small, table
-from pitchlab.session import write_and_reload
+from pitchlab.session import output_path, write_and_reload
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,7 +31,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Documents as ``row``, each with a written ``row_id`` of its own, even if its doc_id is null or repeated."""
-    return write_and_reload(packed(docs).select(F.monotonically_increasing_id().alias("row_id"), "row"), spark, "numbered")
+    path = output_path(spark, "numbered")
+    packed(docs).select(F.monotonically_increasing_id().alias("row_id"), "row").write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
 
 
 #: Documents come in order of doc_id, those without one last, and rows that share one by their texts.

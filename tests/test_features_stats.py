@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,6 +108,41 @@ def test_kernel_density_matches_direct_sum(spark):
     assert out[0].x == pytest.approx(1.0 - 3 * h) and out[-1].x == pytest.approx(4.0 + 3 * h)
 
 
+def test_kernel_density_of_many_values_matches_direct_sum(spark):
+    """Made-up values in two heaps, one far away and narrow, with copies."""
+    rng = np.random.default_rng(8)
+    v = np.concatenate([rng.normal(0, 1, 700), rng.normal(50, 0.01, 30), np.full(40, 0.5)])
+    df = spark.createDataFrame([("m", float(x)) for x in v] + [("same", 1.0)] * 3, "metric string, mean double").repartition(5)
+    got = st.kernel_density(df).toPandas()
+    h = v.std(ddof=1) * len(v) ** -0.2
+    want = np.exp(-(((got.x.to_numpy()[:, None] - v) / h) ** 2) / 2).sum(axis=1) / (len(v) * h * math.sqrt(2 * math.pi))
+    assert len(got) == 200 and np.abs(got.density - want).max() < 1e-11 / h
+
+
+def test_correlation_of_shifted_columns_with_gaps(spark):
+    """Made-up columns far from 0, with gaps in different rows and one value that is not finite."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(400, 4)) @ rng.normal(size=(4, 4)) + 1e6
+    gaps = rng.random((400, 4)) < 0.3
+    rows = [[None if g else float(v) for v, g in zip(*r)] + [math.inf if i == 7 else float(i)] for i, r in enumerate(zip(x, gaps))]
+    got = {(r.a, r.b): (r.n, r.r) for r in st.correlation_matrix(
+        spark.createDataFrame(rows, "a double, b double, c double, d double, e double").repartition(3), list("abcde")).collect()}
+    assert len(got) == 25 and math.isnan(got["e", "e"][1])
+    for i, a in enumerate("abcd"):
+        for j, b in enumerate("abcd"):
+            both = ~gaps[:, i] & ~gaps[:, j]
+            assert got[a, b] == (both.sum(), pytest.approx(np.corrcoef(x[both, i], x[both, j])[0, 1], abs=1e-9))
+
+
+def test_box_stats_of_groups_over_many_ranges(spark):
+    """Made-up groups, one with most rows, one of copies, one of a single row."""
+    rng = np.random.default_rng(5)
+    groups = {0: rng.normal(size=1500).round(2), 1: np.full(50, 3.0), 2: np.array([7.0]), 3: rng.normal(size=10)}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs] + [(0, None)], "g int, v double").repartition(6)
+    got = {r.g: (r.n, r.q1, r.median, r.q3) for r in st.box_stats(df, "g", "v").collect()}
+    assert got == {g: (len(v), *[pytest.approx(q) for q in np.percentile(v, [25, 50, 75])]) for g, v in groups.items()}
+
+
 def test_box_stats_quartiles(spark):
     df = spark.createDataFrame([(0, float(v)) for v in [1, 2, 3, 4, 100]], "saves int, r double")
     r = st.box_stats(df, "saves", "r").first()

@@ -20,8 +20,9 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
-#: Rate -> least distance between quartiles that counts; keeps uniform groups from rejecting ordinary documents.
-RATES = {"symbol_rate": 0.01, "repeated_line_rate": 0.07, "capital_rate": 0.05, "word_length": 0.4}
+#: Rate -> least distance between quartiles that counts. For capitals and word length it matters only where copies
+#: fill a group. Ordinary documents have no symbols or repeated lines: there it is the limit unless a group uses them.
+RATES = {"symbol_rate": 0.006, "repeated_line_rate": 0.042, "capital_rate": 0.004, "word_length": 0.15}
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -81,7 +82,7 @@ def with_quality_counts(docs: DataFrame) -> DataFrame:
     return out.drop("_words", "_lines", "_hashes", "_windows", "_sorted", "_starts", "_n_lines", "_capitals")
 
 
-def adaptive_limits(counted: DataFrame, width: float = 6.0, min_docs: int = 200, k: int = 200) -> DataFrame:
+def adaptive_limits(counted: DataFrame, width: float = 10.0, min_docs: int = 200, k: int = 200) -> DataFrame:
     """Lowest and highest accepted rate per ``lang`` and ``source``.
 
     Sketches of ``k`` entries are built per group and merged upwards. Limits lie

@@ -151,6 +151,35 @@ def test_quality_counts_and_verdicts(docs, texts):
     assert got[len(texts) - 1].n_words == 7
 
 
+def test_quality_limits_follow_the_group(spark):
+    """Made-up sources: one writes in words of much the same length, the other in short and long ones."""
+    rng = np.random.default_rng(12)
+
+    def text(lengths):
+        return " ".join("".join(rng.choice(list("abcdefghij"), n)) for n in lengths)
+
+    long_words = text([9] * 40)
+    rows = [(k, text(rng.integers(4, 7, 40)), "en", "even") for k in range(250)]
+    rows += [(k, text([3 + k % 8] * 40), "en", "mixed") for k in range(250, 500)]
+    rows += [(500, long_words, "en", "even"), (501, long_words, "en", "mixed")]
+    got = {r.doc_id: r.kept for r in judged(with_quality_counts(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))).collect()}
+    assert not got[500] and got[501] and sum(got.values()) == 501
+
+
+def test_quality_counts_equal_counting_one_by_one(spark):
+    """Made-up texts of few words, so that windows and lines repeat."""
+    rng = np.random.default_rng(13)
+    texts = ["".join(rng.choice(["a ", "b# ", "É|\t", "\n", "a b a b\n"], n, p=[0.4, 0.2, 0.1, 0.1, 0.2])) for n in range(0, 60)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'en' AS lang", "'x' AS source")
+    for r in with_quality_counts(frame).collect():
+        words, lines = texts[r.doc_id].split(), [x for x in texts[r.doc_id].split("\n") if x.strip()]
+        windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        repeated = {i + j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(8)}
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in texts[r.doc_id]), len(lines) - len(set(lines)), len(repeated))
+
+
 def test_benchmark_phrases(spark, docs, texts):
     phrase = texts[6].split()[20:35]
     items = [(1, " ".join(phrase).upper().replace("É", "é")), (2, "three SHORT words"), (3, None), (4, "absent phrase")]

@@ -107,6 +107,25 @@ def keeper_final_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def keeper_home_away_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches, mean final score and mean provider rating of every scored keeper at home and away.
+
+    A keeper seen on one side only has 0 matches and NULL means on the other.
+    """
+    store = Store(spark, folder)
+    cases = case_table(store)
+    sides = cases.select("match_id", "player_id", "is_home", "provider_rating")
+    final = _final_scores(store, cases).select("match_id", "player_id", "final_metric").join(sides, ["match_id", "player_id"])
+    home, away = F.col("is_home"), ~F.col("is_home")
+    return final.groupBy("player_id").agg(
+        F.count_if(home).alias("home_matches"), F.count_if(away).alias("away_matches"),
+        F.avg(F.when(home, F.col("final_metric"))).alias("home_score"),
+        F.avg(F.when(away, F.col("final_metric"))).alias("away_score"),
+        F.avg(F.when(home, F.col("provider_rating"))).alias("home_rating"),
+        F.avg(F.when(away, F.col("provider_rating"))).alias("away_rating"),
+    )
+
+
 def _imputed(cases: DataFrame, final: DataFrame) -> DataFrame:
     missing = cases.filter(F.col("case") == keepers.MISSING)
     return keepers.keeper_missing_shot_imputation(missing, final)
@@ -425,3 +444,13 @@ WHERE g.matches > 19
 ORDER BY g.mean_score DESC NULLS LAST, g.player_id, g.season_id
 LIMIT 10
 """
+
+KEEPER_HOME_AWAY_SPLIT_SQL = f"""
+WITH final AS ({KEEPER_FINAL_SCORES_SQL}), cases AS ({KEEPER_CASES_SQL})
+SELECT player_id, count(*) FILTER (WHERE is_home) AS home_matches, count(*) FILTER (WHERE NOT is_home) AS away_matches,
+       avg(final_metric) FILTER (WHERE is_home) AS home_score, avg(final_metric) FILTER (WHERE NOT is_home) AS away_score,
+       avg(provider_rating) FILTER (WHERE is_home) AS home_rating, avg(provider_rating) FILTER (WHERE NOT is_home) AS away_rating
+FROM final JOIN (SELECT match_id, player_id, is_home FROM cases) USING (match_id, player_id)
+JOIN (SELECT match_id, player_id, provider_rating FROM player_match_stats) USING (match_id, player_id)
+GROUP BY player_id
+"""

@@ -119,6 +119,12 @@ def test_kernel_density_of_many_values_matches_direct_sum(spark):
     assert len(got) == 200 and np.abs(got.density - want).max() < 1e-11 / h
 
 
+def test_correlation_without_common_rows(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, None), (None, 3.0)], "a double, b double")
+    got = {(r.a, r.b): (r.n, r.r) for r in st.correlation_matrix(df, ["a", "b"]).collect()}
+    assert got["a", "b"] == got["b", "a"] == (0, None) and got["b", "b"] == (1, None)
+
+
 def test_correlation_of_shifted_columns_with_gaps(spark):
     """Made-up columns far from 0, with gaps in different rows and one value that is not finite."""
     rng = np.random.default_rng(4)

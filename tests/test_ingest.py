@@ -185,6 +185,11 @@ def test_lineup_players_and_stats(spark, landed_folder):
     assert (f.team_id, f.is_substitute, f.ground_duels_won, f.minutes_played) == (12, True, 4, 0)
 
 
+def test_rows_of_a_response_do_not_carry_its_text(spark, landed_folder):
+    latest = plans.Landed(Store(spark, landed_folder)).latest("lineups")
+    assert latest.agg(F.max(F.length("body"))).first()[0] == 32
+
+
 def test_lineup_aggregates(spark, landed_folder):
     rows = {r.team_id: r for r in plans.lineup_aggregates(spark, landed_folder).collect()}
     assert rows[11].average_team_rating == 7.5 and rows[11].total_team_market_value_eur == 100000

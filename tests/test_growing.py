@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+import os
 from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
+from pitchlab.plans.growing import GrowingStore
 from pitchlab.schemas import TABLES
 from pitchlab.streaming import incremental
 
 
+def test_partition_files_do_not_grow_with_tasks(spark, tmp_path):
+    """Made-up rows of three seasons from twelve tasks."""
+    growing = GrowingStore(spark, str(tmp_path), str(tmp_path / "state"))
+    rows = spark.range(0, 600, 1, 12).withColumn("season_id", F.col("id") % 3)
+    growing._overwrite("matches", rows, "season_id")
+    root = tmp_path / "state" / "store" / "matches.parquet"
+    files = [f for _, _, names in os.walk(root) for f in names if f.endswith(".parquet")]
+    assert len(files) == 3 and spark.read.parquet(str(root)).count() == 600
+
+
 def test_small_files_share_a_batch(spark, tmp_path, monkeypatch):
     """Made-up empty responses in four files."""
     batches = []

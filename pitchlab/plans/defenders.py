@@ -9,7 +9,7 @@ from pitchlab.operators import defenders as dm
 from pitchlab.operators import events, rankings
 from pitchlab.operators.features import team_match_view
 from pitchlab.plans.roles import role_table
-from pitchlab.session import reuse_written
+from pitchlab.session import reuse_written, write_and_reload
 from pitchlab.sources.store import Store
 
 RAW_COLUMNS = ["match_id", "player_id", "team_id", "season_id", "is_home", "role_group", "raw_score"]
@@ -24,10 +24,13 @@ def _raw(store: Store) -> DataFrame:
 
 def rating_table(store: Store) -> DataFrame:
     """Defender appearances with raw and rescaled scores, written once per session."""
-    return reuse_written(
-        store.spark, (store.folder,), "defender_ratings",
-        lambda: dm.rescale_by_role(_raw(store)).select(*RAW_COLUMNS, "provider_rating", "defender_score"),
-    )
+
+    def build() -> DataFrame:
+        # Read twice, for the bounds and for the rescaling; the joins before run once.
+        raw = write_and_reload(_raw(store).select(*RAW_COLUMNS, "provider_rating"), store.spark, "defender-raw-scores")
+        return dm.rescale_by_role(raw).select(*RAW_COLUMNS, "provider_rating", "defender_score")
+
+    return reuse_written(store.spark, (store.folder,), "defender_ratings", build)
 
 
 def defender_raw_scores(spark: SparkSession, folder: str) -> DataFrame:

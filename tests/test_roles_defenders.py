@@ -153,3 +153,17 @@ def test_sweep_skips_k_above_distinct_points(spark):
     got = {r.k: r.inertia for r in rl.kmeans_sweep(vec, range(2, 6)).collect()}
     assert sorted(got) == [2, 3]
     assert got[3] == pytest.approx(0.0)
+
+
+def test_scores_are_joined_once_before_rescaling(spark, tmp_path, monkeypatch):
+    """Made-up raw scores that come from a join."""
+    from pitchlab.plans import defenders as plans
+
+    rows = spark.createDataFrame([(1, 1, 1, 1, True, "CB", 5.0, 7.0), (1, 2, 1, 1, True, "CB", 9.0, 7.0)],
+                                 "match_id long, player_id long, team_id long, season_id long, is_home boolean, role_group string, "
+                                 "raw_score double, provider_rating double")
+    monkeypatch.setattr(plans, "_raw", lambda store: rows.join(spark.range(3).withColumnRenamed("id", "player_id"), "player_id"))
+    rescale, seen = plans.dm.rescale_by_role, []
+    monkeypatch.setattr(plans.dm, "rescale_by_role", lambda raw: seen.append(raw._jdf.queryExecution().optimizedPlan().toString()) or rescale(raw))
+    scores = plans.rating_table(plans.Store(spark, str(tmp_path)))
+    assert sorted(r.defender_score for r in scores.collect()) == [30.0, 100.0] and "Join" not in seen[0]

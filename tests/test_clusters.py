@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from pitchlab.operators.clusters import cluster_groups
+from pitchlab.operators.clusters import cluster_groups, cluster_sweep
 from pitchlab.plans.roles import player_roles_by_season
 
 from table_checks import data_dir, duck
@@ -66,3 +66,21 @@ def test_roles_of_every_season(spark):
     roles = got.groupby(["season_id", "position"]).role.agg(set)
     expected = {"D": {"CB", "LB"}, "M": {"MW", "MCO", "MCD", "MC"}, "F": {"EX", "DC"}}
     assert all(found == expected[position] for (_, position), found in roles.items())
+
+
+def test_sweep_equals_comparing_all_rows(spark):
+    """Made-up points around three centres, one of them twice."""
+    rng = np.random.default_rng(5)
+    x = np.repeat([[0.0, 0.0], [9.0, 0.0], [0.0, 9.0]], 30, axis=0) + rng.normal(size=(90, 2))
+    x[1] = x[0]
+    rows = spark.createDataFrame([(v.tolist(),) for v in x], "x array<double>")
+    found = {k: (inertia, silhouette) for k, inertia, silhouette in cluster_sweep(rows, [2, 3, 500])}
+    assert set(found) == {2, 3}
+    own = np.repeat([0, 1, 2], 30)
+    squares = np.square(x[:, None] - x[None]).sum(axis=2)
+    means = np.stack([squares[:, own == c].mean(axis=1) for c in range(3)], axis=1)
+    inner = means[np.arange(90), own] * 30 / 29
+    means[np.arange(90), own] = np.inf
+    outer = means.min(axis=1)
+    inertia = sum(np.square(x[own == c] - x[own == c].mean(axis=0)).sum() for c in range(3))
+    assert np.allclose(found[3], (inertia, ((outer - inner) / np.maximum(inner, outer)).mean()), rtol=1e-5)

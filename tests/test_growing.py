@@ -33,3 +33,19 @@ def test_small_files_share_a_batch(spark, tmp_path, monkeypatch):
     body.repartition(4).write.parquet(str(tmp_path / "landing"))
     incremental.run_incremental(spark, str(tmp_path), str(tmp_path / "landing"), str(tmp_path / "state"))
     assert batches == [4]
+
+
+def test_merge_broadcasts_small_tables_only(spark, tmp_path, monkeypatch):
+    """A million made-up keys take few bytes in a file, yet many in a broadcast."""
+    keys = str(tmp_path / "keys")
+    spark.range(1_000_000).write.parquet(keys)
+    plans = []
+
+    def join(*_):
+        rows = spark.read.parquet(keys)
+        plans.append(rows.join(spark.read.parquet(keys), "id")._jdf.queryExecution().sparkPlan().toString())
+
+    monkeypatch.setattr(GrowingStore, "_merge", join)
+    GrowingStore(spark, str(tmp_path), str(tmp_path / "state")).merge(None)
+    join()
+    assert "BroadcastHashJoin" not in plans[0] and "BroadcastHashJoin" in plans[1]

@@ -7,6 +7,9 @@ ids). Stages are written as Parquet, so each starts from files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,18 @@ from pitchlab.llm.quality import adaptive_limits, with_quality_counts, within_li
 from pitchlab.llm.repeats import whole_characters, without_repeats
 from pitchlab.llm.sentencepiece import tokenized
 from pitchlab.llm.tables import packed, small, table
-from pitchlab.session import output_path, write_and_reload
+from pitchlab.session import FREE_SHUFFLES, output_path, settings, write_and_reload
+
+
+def frees_shuffles(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A stage whose inner steps leave no shuffle files behind for the next stage."""
+
+    @wraps(stage)
+    def freeing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        with settings(spark, FREE_SHUFFLES):
+            return stage(spark, docs, folder)
+
+    return freeing
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,6 +59,7 @@ def places(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("row.doc_id").isNull().alias("no_id"), "row.doc_id", F.xxhash64("row.text").alias("text_hash"), "row_id")
 
 
+@frees_shuffles
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near copies; documents without words are in no group and stay."""
     rows = numbered(spark, docs)
@@ -55,6 +70,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return rows.join(small(first, first.count(), 8), "row_id", "left_semi").select("row.*")
 
 
+@frees_shuffles
 def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without what earlier ones already say; those with nothing new go, and so do null and blank ones."""
     rows = numbered(spark, docs)

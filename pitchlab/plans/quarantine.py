@@ -42,9 +42,9 @@ def quarantine_store_rows(spark: SparkSession, tables: dict[str, DataFrame]) ->
     good, bad = {}, []
     for name in [t for t in STORE_TABLES if t in tables]:
         judged = f"{path}/_judged/{name}.parquet"
-        judged_rows(tables[name], name, good).write.parquet(judged)
+        judged_rows(tables[name], name, good).write.option("compression", "zstd").parquet(judged)
         rows = spark.read.parquet(judged)
-        rows.filter(F.size("reasons") == 0).drop("reasons").write.parquet(table_path(path, name))
+        rows.filter(F.size("reasons") == 0).drop("reasons").write.option("compression", "zstd").parquet(table_path(path, name))
         good[name] = spark.read.parquet(table_path(path, name))
         fields = TABLES[name].fieldNames()
         bad.append(rows.filter(F.size("reasons") > 0).select(
@@ -52,5 +52,5 @@ def quarantine_store_rows(spark: SparkSession, tables: dict[str, DataFrame]) ->
             F.concat_ws(",", *[F.col(k).cast("string") for k in KEYS[name]]).alias("row_key"), "reasons",
             F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("row_data"),
         ))
-    reduce(DataFrame.union, bad).write.parquet(f"{path}/_quarantine.parquet")
+    reduce(DataFrame.union, bad).write.option("compression", "zstd").parquet(f"{path}/_quarantine.parquet")
     return spark.read.parquet(f"{path}/_quarantine.parquet")

@@ -101,3 +101,10 @@ def test_cleaned_events_have_no_repeats(spark, tmp_path, monkeypatch):
     clean = Store(spark, kept)
     again = mark_repeated_events(clean.match_event_base, clean.shot_events, clean.card_events)
     assert again.filter("loads > 1").count() == 0
+
+
+def test_quarantined_text_takes_little_space(spark):
+    """Made-up players without a name: their rows are kept as text, which packs well."""
+    players = table(spark, "players", [{"player_id": i} for i in range(3)])
+    files = quarantine_store_rows(spark, {"players": players}).inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)

@@ -4,17 +4,17 @@ Two documents link when their sets of shingles overlap by the wanted share
 (Jaccard similarity). The join is exact:
 
 1. Documents with equal sets are one class.
-2. All shingles get one order, the frequent ones last. Similar sets must share
-   a shingle among their first ones, so only these prefixes are indexed.
-   Classes with the same prefix and size form one group, indexed once.
-3. Groups that share a prefix shingle are candidates, if their sizes and the
-   shingles' positions allow the similarity. They are expanded to their classes.
-   Bitmaps of the sets rule out most pairs; the whole sets of the rest are compared.
-
-A shingle or a prefix may be shared by very many classes. Members of such buckets
-are first compared with a few leaders only. Members that are then still in
-different components are compared with each other, so every link between
-components is found without comparing all pairs of a large family of copies.
+2. All shingles get one order, by the number of classes that have them. Similar
+   sets must share a shingle among their first, rarest ones, so only these
+   prefixes are indexed, without shingles that no other class has.
+3. Classes that share a prefix shingle are candidates, if their sizes and the
+   shingles' positions allow the similarity. Bitmaps of the sets rule out most
+   pairs; the whole sets of the rest are compared.
+
+A shingle may be shared by very many classes. Members of such buckets are first
+compared with a few leaders only. Members that are then still in different
+components are compared with each other, so every link between components is
+found without comparing all pairs of a large family of copies.
 """
 
 from __future__ import annotations
@@ -36,11 +36,13 @@ from pitchlab.session import write_and_reload
 SHINGLE = 5
 #: Least similarity as a fraction.
 SHARE = (3, 4)
-#: Most shingles ranked by frequency; all others count as rare. The order decides speed, not results.
-RANKED = 1 << 19
-#: Leaders that each group is compared with before components are formed.
+#: A shingle is common if one in so many sets of a block has it. Common ones come last in the order, so few are sent.
+COMMON = 64
+#: Most common shingles, the others are counted like rare ones. The order decides speed, not results.
+MOST_COMMON = 1 << 19
+#: Leaders that each class is compared with before components are formed.
 LEADERS = 8
-ENTRIES_PER_TASK = 1_000_000
+SHINGLES_PER_GROUP = 4_000_000
 
 
 def shingle_sets(
@@ -72,104 +74,114 @@ def _signatures(batches):
 
 
 def _common_shingles(batches):
-    """Shingles that occur in at least three different sets of a block, with that number."""
+    """Shingles that many different sets of a block have, with that number."""
     for _, sets in shingle_sets(batches):
         distinct = {set_key(s): s for s in sets}
         found, counts = np.unique(np.concatenate([*distinct.values(), np.zeros(0, np.uint64)]), return_counts=True)
-        often = counts >= 3
+        often = counts >= max(3, len(distinct) // COMMON)
         yield pa.RecordBatch.from_arrays(
             [pa.array(found[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], ["shingle", "n"]
         )
 
 
-def prefix_length(n: int) -> int:
-    """So many first shingles of a set of ``n`` must hold one of any similar set."""
+def prefix_length(n: np.ndarray) -> np.ndarray:
+    """So many first shingles of sets of ``n`` must hold one of any similar set."""
     return n - -(-n * SHARE[0] // SHARE[1]) + 1
 
 
-def _index_entries(ranked: np.ndarray, ranks: np.ndarray, n_parts: int):
-    """Prefix shingles of each distinct set in a block, packed by the part that a shingle belongs to."""
+#: A set of shingles: its key, its size and how many of its shingles aren't common.
+SET = np.dtype([("key", np.int64), ("n", np.int32), ("rare", np.int32)])
+#: Ranks from here on belong to common shingles, lesser ones are numbers of sets.
+COMMON_RANK = 1 << 31
+PACKED = pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in ("sets", "lengths", "shingles", "ranks")]])
+PACKED_DDL = "part int, sets binary, lengths binary, shingles binary, ranks binary"
+
+
+def _packed(part: np.ndarray, owner: np.ndarray, sets: np.ndarray, shingles: np.ndarray, ranks: np.ndarray) -> pa.RecordBatch:
+    """One row for each part, with its shingles and the sets that have them; ``owner`` rises."""
+    order = np.argsort(part, kind="stable")
+    parts, cuts = np.unique(part[order], return_index=True)
+    out = {name: [] for name in PACKED.names}
+    for k, own in zip(parts, np.split(order, cuts[1:])):
+        used, lengths = np.unique(owner[own], return_counts=True)
+        for name, value in zip(PACKED.names, (int(k), sets[used], lengths.astype(np.int32), shingles[own], ranks[own])):
+            out[name].append(value if name == "part" else value.tobytes())
+    return pa.RecordBatch.from_pydict(out, PACKED)
+
+
+def _unpacked(packed: pa.Table, shingle: type) -> list[np.ndarray]:
+    """Sets, number of shingles of each, shingles and ranks of all rows of a part."""
+    types = {"sets": SET, "lengths": np.int32, "shingles": shingle, "ranks": np.uint32}
+    return [np.concatenate([np.frombuffer(b.as_buffer(), kind) for b in packed.column(c)]) for c, kind in types.items()]
+
+
+def _dealt(common: np.ndarray, ranks: np.ndarray, n_parts: int):
+    """Shingles of each distinct set in a block, half of each hash, packed by the part that the other half names.
+
+    Of the common ones, only those that the set's prefix needs are sent.
+    """
 
     def run(batches):
-        for _, sets in shingle_sets(batches):
-            groups: dict[int, tuple[int, np.ndarray]] = {}
-            keys, owners = [], []
-            for key, s in {set_key(s): s for s in sets if len(s)}.items():
-                at = np.minimum(np.searchsorted(ranked, s), len(ranked) - 1) if len(ranked) else None
-                if at is not None and (known := ranked[at] == s).any():
-                    s = s[np.argsort(np.where(known, ranks[at], 0), kind="stable")]
-                prefix = s[: prefix_length(len(s))]
-                group = int(mix(mix(prefix + np.uint64(len(s))).sum(keepdims=True)).view(np.int64)[0])
-                groups[group] = (len(s), prefix)
-                keys.append(key)
-                owners.append(group)
-            members = pa.RecordBatch.from_pydict(
-                {"part": [-1] * len(keys), "shingles": [None] * len(keys), "places": [None] * len(keys),
-                 "lengths": [None] * len(keys), "groups": owners, "sizes": [None] * len(keys), "key": keys}, ENTRY)
-            yield members
-            if not groups:
+        for _, found in shingle_sets(batches):
+            distinct = {set_key(s): s for s in found if len(s)}
+            if not distinct:
                 continue
-            shingles = np.concatenate([p for _, p in groups.values()])
-            lengths = np.array([len(p) for _, p in groups.values()])
-            owner = np.repeat(np.arange(len(groups), dtype=np.int32), lengths)
-            place = (np.arange(len(shingles)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
-            part = (shingles >> np.uint64(32)) % np.uint64(n_parts)
-            order = np.argsort(part.astype(np.int32), kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(n_parts + 1))
-            ids = np.array(list(groups), dtype=np.int64)
-            sizes = np.array([n for n, _ in groups.values()], dtype=np.int32)
-            out = {name: [] for name in ENTRY.names}
-            for k in np.flatnonzero(np.diff(cuts)):
-                own = order[cuts[k]:cuts[k + 1]]
-                used, counts = np.unique(owner[own], return_counts=True)
-                for name, value in (
-                    ("part", int(k)), ("shingles", shingles[own].tobytes()), ("places", place[own].tobytes()),
-                    ("lengths", counts.astype(np.int32).tobytes()), ("groups", None), ("key", None),
-                    ("sizes", ids[used].tobytes() + sizes[used].tobytes()),
-                ):
-                    out[name].append(value)
-            yield pa.RecordBatch.from_pydict(out, ENTRY)
+            n = np.array([len(s) for s in distinct.values()])
+            shingles, owner = np.concatenate([*distinct.values()]), np.repeat(np.arange(len(n)), n)
+            rank = np.zeros(len(shingles), np.uint32)
+            if len(common):
+                at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+                rank = np.where(common[at] == shingles, ranks[at], rank)
+            rare = np.bincount(owner[rank == 0], minlength=len(n))
+            known = np.flatnonzero(rank)
+            known = known[np.lexsort((rank[known], owner[known]))]
+            place = np.arange(len(known)) - np.searchsorted(owner[known], owner[known])
+            sent = rank == 0
+            sent[known[place < (prefix_length(n) - rare)[owner[known]]]] = True
+            sets = np.zeros(len(n), SET)
+            sets["key"], sets["n"], sets["rare"] = list(distinct), n, rare
+            part = ((shingles[sent] >> np.uint64(32)) % np.uint64(n_parts)).astype(np.int32)
+            yield _packed(part, owner[sent], sets, shingles[sent].astype(np.uint32), rank[sent])
 
     return run
 
 
-ENTRY = pa.schema([
-    ("part", pa.int32()), ("shingles", pa.binary()), ("places", pa.binary()), ("lengths", pa.binary()),
-    ("sizes", pa.binary()), ("groups", pa.int64()), ("key", pa.int64()),
-])
-ENTRY_DDL = "part int, shingles binary, places binary, lengths binary, sizes binary, `groups` bigint, key bigint"
-
-
-def _shared_entries(packed: pa.Table) -> pa.Table:
-    """Index entries that another group of a possible size shares, with the number of groups per shingle."""
-    shingles, places, groups, sizes = [], [], [], []
-    for r in packed.select(["shingles", "places", "lengths", "sizes"]).to_pylist():
-        lengths = np.frombuffer(r["lengths"], np.int32)
-        shingles.append(np.frombuffer(r["shingles"], np.uint64))
-        places.append(np.frombuffer(r["places"], np.int32))
-        groups.append(np.repeat(np.frombuffer(r["sizes"], np.int64, len(lengths)), lengths))
-        sizes.append(np.repeat(np.frombuffer(r["sizes"], np.int32, len(lengths), 8 * len(lengths)), lengths))
-    s, p, g, n = map(np.concatenate, (shingles, places, groups, sizes))
-    _, at, counts = np.unique(s, return_inverse=True, return_counts=True)
-    keep = counts[at] > 1
-    s, p, g, n = s[keep], p[keep], g[keep], n[keep]
-    order = np.lexsort((g, n, s))
-    s, p, g, n = s[order], p[order], g[order], n[order]
-    fresh = np.ones(len(s), bool)
-    fresh[1:] = (s[1:] != s[:-1]) | (g[1:] != g[:-1])
-    s, p, g, n = s[fresh], p[fresh], g[fresh], n[fresh]
-    _, bucket, counts = np.unique(s, return_inverse=True, return_counts=True)
-    # Entries lie by shingle and size, so those a similar set could own are one range.
-    need, whole = SHARE
-    size = n.astype(np.int64)
-    least = -(-size * need // whole)
-    most = np.minimum((size - p) * (need + whole) // need - size, size * whole // need)
-    keys = (bucket.astype(np.int64) << 32) + size
-    found = np.searchsorted(keys, keys - size + most, "right") - np.searchsorted(keys, keys - size + least, "left")
-    several = found > (size <= most)
+def _counted(n_parts: int):
+    """A part's shingles that several sets have, ranked by their number and packed by set."""
+
+    def run(packed: pa.Table) -> pa.Table:
+        sets, lengths, shingles, ranks = _unpacked(packed, np.uint32)
+        first = np.zeros(len(sets), bool)
+        first[np.unique(sets["key"], return_index=True)[1]] = True
+        once = np.repeat(first, lengths)
+        owner, ranks = np.repeat(np.arange(len(sets)), lengths)[once], ranks[once]
+        _, at, counts = np.unique(ranks.astype(np.uint64) << np.uint64(32) | shingles[once], return_inverse=True, return_counts=True)
+        several = counts[at] > 1
+        owner, ranks, at = owner[several], ranks[several], at[several]
+        ranks = np.where(ranks > 0, ranks, counts[at]).astype(np.uint32)
+        # The part's number makes the halved hashes of different parts differ again.
+        whole = mix(shingles[once][several] | np.uint64(packed.column("part")[0].as_py()) << np.uint64(32))
+        part = (sets["key"][owner].view(np.uint64) % np.uint64(n_parts)).astype(np.int32)
+        return pa.Table.from_batches([_packed(part, owner, sets, whole, ranks)])
+
+    return run
+
+
+def _prefixes(packed: pa.Table) -> pa.Table:
+    """Shingles in the prefixes of a part's sets that other sets have too, with their places."""
+    sets, lengths, shingles, ranks = _unpacked(packed, np.uint64)
+    _, first, same = np.unique(sets["key"], return_index=True, return_inverse=True)
+    sets, owner = sets[first], np.repeat(same, lengths)
+    order = np.lexsort((shingles, ranks, owner))
+    owner, shingles, ranks = owner[order], shingles[order], ranks[order]
+    # Shingles of one set only come first; they take places but need no entry.
+    alone = sets["rare"] - np.bincount(owner[ranks < COMMON_RANK], minlength=len(sets))
+    place = np.arange(len(owner)) - np.searchsorted(owner, owner) + alone[owner]
+    inside = place < prefix_length(sets["n"].astype(np.int64))[owner]
+    owner = owner[inside]
     return pa.table({
-        "shingle": s.view(np.int64)[several], "grp": g[several], "n": n[several], "place": p[several],
-        "members": counts[bucket][several],
+        "shingle": shingles[inside].view(np.int64), "key": sets["key"][owner], "n": sets["n"][owner],
+        "place": place[inside].astype(np.int32),
     })
 
 
@@ -260,6 +272,27 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, signed: Da
     return write_and_reload(similar, spark, "similar")
 
 
+def shared_prefixes(docs: DataFrame, n_shingles: int) -> DataFrame:
+    """The rarest shingles of each class of equal sets, as far as similar sets must share one and other classes have them.
+
+    ``n_shingles`` is the number of shingles in all ``docs``. Returns shingle, key
+    and size n of the class, and the shingle's place in the class's order.
+    """
+    common = (
+        docs.mapInArrow(_common_shingles, "shingle bigint, n bigint")
+        .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(MOST_COMMON)
+    ).toPandas()
+    shingles = common["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    ranks = (COMMON_RANK + len(order) - order).astype(np.uint32)
+    n_parts = max(8, n_shingles // SHINGLES_PER_GROUP)
+    return (
+        docs.mapInArrow(_dealt(shingles[order], ranks, n_parts), PACKED_DDL)
+        .groupBy("part").applyInArrow(_counted(n_parts), PACKED_DDL)
+        .groupBy("part").applyInArrow(_prefixes, "shingle bigint, key bigint, n int, place int")
+    )
+
+
 def similarity_classes(docs: DataFrame) -> DataFrame:
     """Each document with the group of documents that similarity links connect it to.
 
@@ -274,53 +307,28 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     signed = write_and_reload(
         docs.mapInArrow(_signatures, "doc_id bigint, text_hash bigint, n_shingles bigint, key bigint"), spark, "signatures"
     )
-    common = (
-        docs.mapInArrow(_common_shingles, "shingle bigint, n bigint")
-        .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(RANKED)
-    ).toPandas()
-    ranked = common["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(ranked)
-    total = signed.agg(F.sum("n_shingles")).first()[0] or 0
-    n_parts = max(8, total // 4 // ENTRIES_PER_TASK)
-    entries = write_and_reload(
-        docs.mapInArrow(_index_entries(ranked[order], common["n"].to_numpy(np.int64)[order], n_parts), ENTRY_DDL),
-        spark, "prefixes",
-    )
-    members = write_and_reload(
-        entries.filter("part < 0").select(F.col("groups").alias("grp"), "key").distinct(), spark, "members"
-    )
-    shared = write_and_reload(
-        entries.filter("part >= 0").select("part", "shingles", "places", "lengths", "sizes").groupBy("part")
-        .applyInArrow(_shared_entries, "shingle bigint, grp bigint, n int, place int, members bigint"),
-        spark, "shared-prefixes",
-    )
-
-    several = members.groupBy("grp").agg(F.count("*").alias("c"), F.min("key").alias("first"))
-    partnered = several.filter("c > 1").select("grp").union(shared.select("grp")).distinct()
+    prefixes = write_and_reload(shared_prefixes(docs, signed.agg(F.sum("n_shingles")).first()[0] or 0), spark, "prefixes")
+    buckets = prefixes.groupBy("shingle").agg(F.count("*").alias("members")).filter("members > 1")
+    shared = write_and_reload(prefixes.join(buckets, "shingle"), spark, "shared-prefixes")
     sketches = write_and_reload(
-        _one_text_each(docs, signed, members.join(partnered, "grp", "left_semi").select("key"))
+        _one_text_each(docs, signed, shared.select("key"))
         .mapInArrow(_sketches, "key bigint, n bigint, bits binary").dropDuplicates(["key"]),
         spark, "sketches",
     )
-    first = several.select("grp", "first")
     # A bucket is led by its member that shares most with others, such as the text that a family was copied from.
-    degree = shared.groupBy("grp").agg(F.sum("members").alias("degree"))
-    heads = shared.join(degree, "grp").groupBy("shingle").agg(F.max(F.struct("degree", "grp", "n", "place")).alias("head"))
+    degree = shared.groupBy("key").agg(F.sum("members").alias("degree"))
+    heads = shared.join(degree, "key").groupBy("shingle").agg(F.max(F.struct("degree", "key", "n", "place")).alias("head"))
     led = (
-        shared.join(heads, "shingle").filter(F.col("grp") != F.col("head.grp"))
+        shared.join(heads, "shingle").filter(F.col("key") != F.col("head.key"))
         .filter(_possible(F.col("n"), F.col("place"), F.col("head.n"), F.col("head.place")))
-        .groupBy("grp").agg(F.collect_set(F.struct("head.degree", "head.grp")).alias("heads"))
-        .select("grp", F.explode(F.slice(F.sort_array("heads", asc=False), 1, LEADERS)["grp"]).alias("leader"))
-        .join(first, "grp").withColumnRenamed("first", "v")
-        .join(first.select(F.col("grp").alias("leader"), F.col("first").alias("u")), "leader")
+        .groupBy("key").agg(F.collect_set(F.struct("head.degree", "head.key")).alias("heads"))
+        .select("key", F.explode(F.slice(F.sort_array("heads", asc=False), 1, LEADERS)["key"]).alias("leader"))
     )
-    within = members.join(several.filter("c > 1").select("grp", F.col("first").alias("u")), "grp")
-    pairs = led.select("u", "v").union(within.select("u", F.col("key").alias("v"))).filter("u != v")
-    pairs = pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+    pairs = led.select(F.least("key", "leader").alias("u"), F.greatest("key", "leader").alias("v")).distinct()
     links = _verified(pairs, sketches, docs, signed)
     found = components(links)
 
-    rest = write_and_reload(_across(shared, members, several, found), spark, "pairs")
+    rest = write_and_reload(_across(shared, found), spark, "pairs")
     if not rest.isEmpty():
         found = components(links.union(_verified(rest, sketches, docs, signed)))
 
@@ -344,25 +352,15 @@ def _possible(n: Column, place: Column, other_n: Column, other_place: Column) ->
     )
 
 
-def _across(shared: DataFrame, members: DataFrame, several: DataFrame, found: DataFrame) -> DataFrame:
-    """Candidate pairs of classes that share a bucket but are not connected yet.
-
-    A bucket is a shared prefix shingle, or a group of classes with one prefix.
-    """
-    placed = members.join(found.withColumnRenamed("node", "key"), "key", "left").select(
-        "grp", "key", F.coalesce("component", "key").alias("component")
-    )
-    by_shingle = shared.select("shingle", "grp", "n", "place").join(placed, "grp")
-    by_group = placed.join(several.filter("c > 1").select("grp"), "grp", "left_semi").select(
-        F.col("grp").alias("shingle"), "grp", F.lit(0).alias("n"), F.lit(0).alias("place"), "key", "component"
-    )
-    entries = by_shingle.select("shingle", "n", "place", "key", "component").union(
-        by_group.select("shingle", "n", "place", "key", "component")
+def _across(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Candidate pairs of classes that share a prefix shingle but are not connected yet."""
+    entries = shared.join(found.withColumnRenamed("node", "key"), "key", "left").select(
+        "shingle", "n", "place", "key", F.coalesce("component", "key").alias("component")
     )
     mixed = entries.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b")
-    open_ = write_and_reload(entries.join(mixed.select("shingle"), "shingle", "left_semi"), members.sparkSession, "open")
+    open_ = write_and_reload(entries.join(mixed.select("shingle"), "shingle", "left_semi"), shared.sparkSession, "open")
     x, y = open_.alias("x"), open_.alias("y")
-    possible = (F.col("x.n") == 0) | _possible(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"))
+    possible = _possible(F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"))
     return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & possible).select(
         F.least("x.key", "y.key").alias("u"), F.greatest("x.key", "y.key").alias("v")
     ).distinct()

@@ -14,7 +14,7 @@ from corpus_pipeline import new_passages, one_of_each, unseen_by_benchmark
 from pitchlab.llm.chat import escaped, read_back, training_windows, unescaped
 from pitchlab.llm.contamination import benchmark_matches
 from pitchlab.llm.html_text import main_text, with_main_text
-from pitchlab.llm.jaccard import similarity_classes
+from pitchlab.llm.jaccard import shared_prefixes, similarity_classes
 from pitchlab.llm.quality import judged, with_quality_counts
 from pitchlab.llm.repeats import without_repeats
 from pitchlab.llm.sharding import communication_matrix, shuffle_into_shards
@@ -119,6 +119,17 @@ def test_near_copies_through_rows_without_doc_id(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 1), (1, 1), (2, 1)]
 
 
+def test_texts_with_one_common_passage_are_no_candidates(spark):
+    """Made-up texts: each passage stands in two texts that differ otherwise; the last two texts are near copies."""
+    rng = np.random.default_rng(11)
+    passages = [sentence(rng, 30) for _ in range(40)]
+    rows = [(i, f"{sentence(rng, 60)} {passages[i // 2]} {sentence(rng, 60)}") for i in range(80)]
+    apart = spark.createDataFrame(rows, "doc_id long, text string")
+    assert shared_prefixes(apart, 12_000).count() == 0
+    alike = spark.createDataFrame([*rows, (80, f"{rows[7][1]} end")], "doc_id long, text string")
+    assert {r.n for r in shared_prefixes(alike, 12_000).select("n").distinct().collect()} == {146, 147}
+
+
 def test_stages_decide_by_row(spark, tmp_path):
     """Made-up documents with null and repeated doc_ids."""
     rng = np.random.default_rng(10)

@@ -61,13 +61,26 @@ def places(rows: DataFrame) -> DataFrame:
 
 @frees_shuffles
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near copies; documents without words are in no group and stay."""
-    rows = numbered(spark, docs)
+    """The first document of each group of near copies; documents without words are in no group and stay.
+
+    Rows are known by a hash of doc_id and text, so no numbered copy of the texts is written.
+    """
+    rows = packed(docs).select(F.xxhash64(F.col("row.doc_id").isNull(), "row.doc_id", "row.text").alias("row_id"), "row")
     groups = similarity_classes(rows.select(F.col("row_id").alias("doc_id"), "row.text"))
-    groups = groups.select(F.col("doc_id").alias("row_id"), "component_id")
-    first = places(rows).join(groups, "row_id").groupBy("component_id").agg(F.min(F.struct(*ORDER)).alias("first"))
-    first = write_and_reload(first.select("first.row_id"), spark, "first-copies")
-    return rows.join(small(first, first.count(), 8), "row_id", "left_semi").select("row.*")
+    groups = groups.groupBy(F.col("doc_id").alias("row_id")).agg(
+        F.first("component_id").alias("component_id"), F.count("*").alias("n"), F.max("n_shingles").alias("n_shingles")
+    )
+    first = places(rows).distinct().join(groups, "row_id").groupBy("component_id").agg(
+        F.min(F.struct(*ORDER, "n", "n_shingles")).alias("first")
+    )
+    first = write_and_reload(
+        first.select("first.row_id", ((F.col("first.n") > 1) & (F.col("first.n_shingles") > 0)).alias("repeated")), spark, "first-copies"
+    )
+    kept = rows.join(small(first, first.count(), 9), "row_id")
+    # Of a repeated row, the one that comes first stays.
+    repeated = kept.filter("repeated").withColumn("at", F.monotonically_increasing_id())
+    repeated = repeated.groupBy("row_id").agg(F.min_by("row", "at").alias("row"))
+    return kept.filter("not repeated").select("row.*").union(repeated.select("row.*"))
 
 
 @frees_shuffles

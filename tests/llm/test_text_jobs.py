@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from pitchlab.llm.quality import judged, with_quality_counts
 from pitchlab.llm.repeats import without_repeats
 from pitchlab.llm.sharding import communication_matrix, shuffle_into_shards
 from pitchlab.llm.suffix_array import suffix_array
+from pitchlab.session import work_dir
 
 WORDS = [f"w{i}é" if i % 7 == 0 else f"Word{i}" for i in range(400)]
 
@@ -147,6 +149,21 @@ def test_stages_decide_by_row(spark, tmp_path):
     assert kept(unseen_by_benchmark, rows) == sorted([(0, a), (1, c)])
 
 
+def test_near_copies_stage_writes_no_copy_of_the_texts(spark, tmp_path):
+    """Made-up texts that hardly compress; blank rows stay, of the repeated row the first."""
+    def written():
+        return sum(f.stat().st_size for f in Path(work_dir(spark)).rglob("*.parquet"))
+
+    rng = np.random.default_rng(13)
+    rows = [(i, " ".join(rng.bytes(6).hex() for _ in range(3000)), i) for i in range(60)]
+    rows += [(7, rows[7][1], 100), (None, "", 101), (None, "", 102)]
+    spark.createDataFrame(rows, "doc_id long, text string, place int").coalesce(1).write.parquet(f"{tmp_path}/documents")
+    before = written()
+    kept = one_of_each(spark, spark.read.parquet(f"{tmp_path}/documents"), str(tmp_path)).select("place").collect()
+    assert written() - before < sum(len(text) for _, text, _ in rows) / 10
+    assert sorted(r.place for r in kept) == [*range(60), 101, 102]
+
+
 def test_benchmark_phrases_in_rows_without_id(spark):
     """Made-up texts."""
     docs = spark.createDataFrame([(None, "seven green boats"), (4, "none")], "row_id long, text string")

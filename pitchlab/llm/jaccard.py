@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pitchlab.llm.components import components
 from pitchlab.llm.tables import small, table
 from pitchlab.llm.text_blocks import BLOCK_BYTES, blocks, lower, mix, runs_hash, words
-from pitchlab.session import write_and_reload
+from pitchlab.session import SMALL_BATCHES, settings, write_and_reload
 
 SHINGLE = 5
 #: Least similarity as a fraction.
@@ -43,6 +43,8 @@ MOST_COMMON = 1 << 19
 #: Leaders that each class is compared with before components are formed.
 LEADERS = 8
 SHINGLES_PER_GROUP = 4_000_000
+#: A group is sorted in so many slices, since sorting takes many times the memory of what is sorted.
+SLICES = 8
 
 
 def shingle_sets(
@@ -109,10 +111,11 @@ def _packed(part: np.ndarray, owner: np.ndarray, sets: np.ndarray, shingles: np.
     return pa.RecordBatch.from_pydict(out, PACKED)
 
 
-def _unpacked(packed: pa.Table, shingle: type) -> list[np.ndarray]:
+def _unpacked(packed: Iterator[pa.RecordBatch], shingle: type) -> list[np.ndarray]:
     """Sets, number of shingles of each, shingles and ranks of all rows of a part."""
     types = {"sets": SET, "lengths": np.int32, "shingles": shingle, "ranks": np.uint32}
-    return [np.concatenate([np.frombuffer(b.as_buffer(), kind) for b in packed.column(c)]) for c, kind in types.items()]
+    rows = [[np.frombuffer(b.as_buffer(), kind) for b in batch.column(c)] for batch in packed for c, kind in types.items()]
+    return [np.concatenate([x for found in rows[i::len(types)] for x in found]) for i in range(len(types))]
 
 
 def _dealt(common: np.ndarray, ranks: np.ndarray, n_parts: int):
@@ -149,40 +152,49 @@ def _dealt(common: np.ndarray, ranks: np.ndarray, n_parts: int):
 def _counted(n_parts: int):
     """A part's shingles that several sets have, ranked by their number and packed by set."""
 
-    def run(packed: pa.Table) -> pa.Table:
+    def run(key: tuple[pa.Scalar, ...], packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, lengths, shingles, ranks = _unpacked(packed, np.uint32)
         first = np.zeros(len(sets), bool)
         first[np.unique(sets["key"], return_index=True)[1]] = True
         once = np.repeat(first, lengths)
-        owner, ranks = np.repeat(np.arange(len(sets)), lengths)[once], ranks[once]
-        _, at, counts = np.unique(ranks.astype(np.uint64) << np.uint64(32) | shingles[once], return_inverse=True, return_counts=True)
-        several = counts[at] > 1
-        owner, ranks, at = owner[several], ranks[several], at[several]
-        ranks = np.where(ranks > 0, ranks, counts[at]).astype(np.uint32)
+        owner = np.repeat(np.arange(len(sets), dtype=np.int32), lengths)
+        found = []
+        for i in range(SLICES):
+            at = np.flatnonzero(once & (shingles % np.uint32(SLICES) == i))
+            _, same, counts = np.unique(
+                ranks[at].astype(np.uint64) << np.uint64(32) | shingles[at], return_inverse=True, return_counts=True)
+            n = counts[same]
+            at, n = at[n > 1], n[n > 1]
+            found.append((at, np.where(ranks[at] > 0, ranks[at], n).astype(np.uint32)))
+        at, ranks = map(np.concatenate, zip(*found))
+        order = np.argsort(at)
+        at, ranks = at[order], ranks[order]
+        owner = owner[at]
         # The part's number makes the halved hashes of different parts differ again.
-        whole = mix(shingles[once][several] | np.uint64(packed.column("part")[0].as_py()) << np.uint64(32))
-        part = (sets["key"][owner].view(np.uint64) % np.uint64(n_parts)).astype(np.int32)
-        return pa.Table.from_batches([_packed(part, owner, sets, whole, ranks)])
+        whole = mix(shingles[at] | np.uint64(key[0].as_py()) << np.uint64(32))
+        yield _packed((sets["key"][owner].view(np.uint64) % np.uint64(n_parts)).astype(np.int32), owner, sets, whole, ranks)
 
     return run
 
 
-def _prefixes(packed: pa.Table) -> pa.Table:
+def _prefixes(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles in the prefixes of a part's sets that other sets have too, with their places."""
     sets, lengths, shingles, ranks = _unpacked(packed, np.uint64)
     _, first, same = np.unique(sets["key"], return_index=True, return_inverse=True)
-    sets, owner = sets[first], np.repeat(same, lengths)
-    order = np.lexsort((shingles, ranks, owner))
-    owner, shingles, ranks = owner[order], shingles[order], ranks[order]
-    # Shingles of one set only come first; they take places but need no entry.
-    alone = sets["rare"] - np.bincount(owner[ranks < COMMON_RANK], minlength=len(sets))
-    place = np.arange(len(owner)) - np.searchsorted(owner, owner) + alone[owner]
-    inside = place < prefix_length(sets["n"].astype(np.int64))[owner]
-    owner = owner[inside]
-    return pa.table({
-        "shingle": shingles[inside].view(np.int64), "key": sets["key"][owner], "n": sets["n"][owner],
-        "place": place[inside].astype(np.int32),
-    })
+    sets, owners = sets[first], np.repeat(same.astype(np.int32), lengths)
+    for i in range(SLICES):
+        some = np.flatnonzero(owners % SLICES == i)
+        some = some[np.lexsort((shingles[some], ranks[some], owners[some]))]
+        owner = owners[some]
+        # Shingles of one set only come first; they take places but need no entry.
+        alone = sets["rare"] - np.bincount(owner[ranks[some] < COMMON_RANK], minlength=len(sets))
+        place = np.arange(len(owner)) - np.searchsorted(owner, owner) + alone[owner]
+        inside = place < prefix_length(sets["n"].astype(np.int64))[owner]
+        owner = owner[inside]
+        yield pa.RecordBatch.from_pydict({
+            "shingle": shingles[some][inside].view(np.int64), "key": sets["key"][owner], "n": sets["n"][owner],
+            "place": place[inside].astype(np.int32),
+        })
 
 
 def _own_texts(batches):
@@ -303,34 +315,35 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     component_id is null only if no row of the group has one.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    signed = write_and_reload(
-        docs.mapInArrow(_signatures, "doc_id bigint, text_hash bigint, n_shingles bigint, key bigint"), spark, "signatures"
-    )
-    prefixes = write_and_reload(shared_prefixes(docs, signed.agg(F.sum("n_shingles")).first()[0] or 0), spark, "prefixes")
-    buckets = prefixes.groupBy("shingle").agg(F.count("*").alias("members")).filter("members > 1")
-    shared = write_and_reload(prefixes.join(buckets, "shingle"), spark, "shared-prefixes")
-    sketches = write_and_reload(
-        _one_text_each(docs, signed, shared.select("key"))
-        .mapInArrow(_sketches, "key bigint, n bigint, bits binary").dropDuplicates(["key"]),
-        spark, "sketches",
-    )
-    # A bucket is led by its member that shares most with others, such as the text that a family was copied from.
-    degree = shared.groupBy("key").agg(F.sum("members").alias("degree"))
-    heads = shared.join(degree, "key").groupBy("shingle").agg(F.max(F.struct("degree", "key", "n", "place")).alias("head"))
-    led = (
-        shared.join(heads, "shingle").filter(F.col("key") != F.col("head.key"))
-        .filter(_possible(F.col("n"), F.col("place"), F.col("head.n"), F.col("head.place")))
-        .groupBy("key").agg(F.collect_set(F.struct("head.degree", "head.key")).alias("heads"))
-        .select("key", F.explode(F.slice(F.sort_array("heads", asc=False), 1, LEADERS)["key"]).alias("leader"))
-    )
-    pairs = led.select(F.least("key", "leader").alias("u"), F.greatest("key", "leader").alias("v")).distinct()
-    links = _verified(pairs, sketches, docs, signed)
-    found = components(links)
+    with settings(spark, SMALL_BATCHES):
+        docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+        signed = write_and_reload(
+            docs.mapInArrow(_signatures, "doc_id bigint, text_hash bigint, n_shingles bigint, key bigint"), spark, "signatures"
+        )
+        prefixes = write_and_reload(shared_prefixes(docs, signed.agg(F.sum("n_shingles")).first()[0] or 0), spark, "prefixes")
+        buckets = prefixes.groupBy("shingle").agg(F.count("*").alias("members")).filter("members > 1")
+        shared = write_and_reload(prefixes.join(buckets, "shingle"), spark, "shared-prefixes")
+        sketches = write_and_reload(
+            _one_text_each(docs, signed, shared.select("key"))
+            .mapInArrow(_sketches, "key bigint, n bigint, bits binary").dropDuplicates(["key"]),
+            spark, "sketches",
+        )
+        # A bucket is led by its member that shares most with others, such as the text that a family was copied from.
+        degree = shared.groupBy("key").agg(F.sum("members").alias("degree"))
+        heads = shared.join(degree, "key").groupBy("shingle").agg(F.max(F.struct("degree", "key", "n", "place")).alias("head"))
+        led = (
+            shared.join(heads, "shingle").filter(F.col("key") != F.col("head.key"))
+            .filter(_possible(F.col("n"), F.col("place"), F.col("head.n"), F.col("head.place")))
+            .groupBy("key").agg(F.collect_set(F.struct("head.degree", "head.key")).alias("heads"))
+            .select("key", F.explode(F.slice(F.sort_array("heads", asc=False), 1, LEADERS)["key"]).alias("leader"))
+        )
+        pairs = led.select(F.least("key", "leader").alias("u"), F.greatest("key", "leader").alias("v")).distinct()
+        links = _verified(pairs, sketches, docs, signed)
+        found = components(links)
 
-    rest = write_and_reload(_across(shared, found), spark, "pairs")
-    if not rest.isEmpty():
-        found = components(links.union(_verified(rest, sketches, docs, signed)))
+        rest = write_and_reload(_across(shared, found), spark, "pairs")
+        if not rest.isEmpty():
+            found = components(links.union(_verified(rest, sketches, docs, signed)))
 
     labelled = signed.join(found.withColumnRenamed("node", "key"), "key", "left").select(
         "doc_id", "n_shingles",

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 4 << 20
+#: Words hashed at a time; each of their bytes takes several numbers meanwhile.
+HASHED = 1 << 16
 
 #: Bytes that end a word: space, tab, newline, vertical tab, form feed, carriage return.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
@@ -74,11 +76,14 @@ def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = WORD_BYTES
         return begins, ends, np.zeros(0, np.uint64)
     lengths = ends - begins
     powers = np.cumprod(np.full(int(lengths.max()) + 1, _BASE | np.uint64(1)))
-    inner = np.flatnonzero(mask)
-    firsts = np.cumsum(lengths) - lengths
-    place = np.arange(len(inner)) - np.repeat(firsts, lengths)
-    hashes = np.add.reduceat(_BYTE_VALUES[data[inner]] * powers[place], firsts)
-    return begins, ends, mix(hashes + lengths.astype(np.uint64))
+    hashes = lengths.astype(np.uint64)
+    for i in range(0, len(begins), HASHED):
+        some = lengths[i:i + HASHED]
+        part = slice(begins[i], ends[i + len(some) - 1])
+        firsts = np.cumsum(some) - some
+        place = np.arange(int(some.sum())) - np.repeat(firsts, some)
+        hashes[i:i + HASHED] += np.add.reduceat(_BYTE_VALUES[data[part][mask[part]]] * powers[place], firsts)
+    return begins, ends, mix(hashes)
 
 
 def runs_hash(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,11 +17,12 @@ from corpus_pipeline import new_passages, one_of_each, unseen_by_benchmark
 from pitchlab.llm.chat import escaped, read_back, training_windows, unescaped
 from pitchlab.llm.contamination import benchmark_matches
 from pitchlab.llm.html_text import main_text, with_main_text
-from pitchlab.llm.jaccard import shared_prefixes, similarity_classes
+from pitchlab.llm.jaccard import SET, _counted, _packed, shared_prefixes, similarity_classes
 from pitchlab.llm.quality import judged, with_quality_counts
 from pitchlab.llm.repeats import without_repeats
 from pitchlab.llm.sharding import communication_matrix, shuffle_into_shards
 from pitchlab.llm.suffix_array import suffix_array
+from pitchlab.llm.text_blocks import words
 from pitchlab.session import work_dir
 
 WORDS = [f"w{i}é" if i % 7 == 0 else f"Word{i}" for i in range(400)]
@@ -132,6 +135,31 @@ def test_texts_with_one_common_passage_are_no_candidates(spark):
     assert {r.n for r in shared_prefixes(alike, 12_000).select("n").distinct().collect()} == {146, 147}
 
 
+def most_memory(run):
+    """Bytes that ``run`` holds at most."""
+    tracemalloc.start()
+    try:
+        run()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_hashing_words_takes_little_memory():
+    data = np.frombuffer(sentence(np.random.default_rng(12), 600_000).encode(), np.uint8)
+    assert most_memory(lambda: words(data, np.array([0, len(data)]))) < 20 * len(data)
+
+
+def test_counting_shingles_takes_little_memory():
+    rng, n = np.random.default_rng(13), 1_000_000
+    sets = np.zeros(n // 100, SET)
+    sets["key"], sets["n"], sets["rare"] = np.arange(len(sets)), 100, 100
+    shingles = rng.integers(1 << 32, size=n, dtype=np.uint32)
+    shingles[-100:] = shingles[:100]
+    packed = _packed(np.zeros(n, np.int32), np.repeat(np.arange(len(sets)), 100), sets, shingles, np.zeros(n, np.uint32))
+    assert most_memory(lambda: list(_counted(8)((pa.scalar(0),), iter([packed])))) < 40 * n
+
+
 def test_stages_decide_by_row(spark, tmp_path):
     """Made-up documents with null and repeated doc_ids."""
     rng = np.random.default_rng(10)

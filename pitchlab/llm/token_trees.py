@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,8 @@ LEAF = 64
 #: An edit can change the split of so many pre-tokens before it.
 CONTEXT = 3
 CACHED = 400_000
+#: Documents edited before their new texts are passed on.
+EDITED_ROWS = 500
 
 
 class Counter:
@@ -174,16 +177,20 @@ def edited(docs: DataFrame, edits: DataFrame, ranks: str | None = None) -> DataF
     size = edits.agg(F.count("*"), F.sum(F.octet_length("inserted"))).first()
 
     @F.pandas_udf("text string, token_tree binary, tokens_before long, n_tokens long, encoded_chars long")
-    def apply_edits(texts: pd.Series, trees: pd.Series, edits: pd.Series) -> pd.DataFrame:
-        counter, out = worker_counter(data), []
-        for text, nodes, todo in zip(texts, trees, edits):
-            tree, done = TokenTree(np.frombuffer(nodes, np.int32).reshape(-1, 3).copy()), 0
-            before, text = tree.tokens, text or ""
-            for e in reversed(todo if todo is not None else []):
-                text, n = tree.edit(text, e["begin"], e["removed"], e["inserted"], counter)
-                done += n
-            out.append((text, tree.nodes.tobytes(), before, tree.tokens, done))
-        return pd.DataFrame(out, columns=added)
+    def apply_edits(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        counter = worker_counter(data)
+        for batch in batches:
+            # New texts leave a part at a time, so that not all of them are held beside the old ones.
+            for at in range(0, len(batch[0]), EDITED_ROWS):
+                out = []
+                for text, nodes, todo in zip(*(column[at:at + EDITED_ROWS] for column in batch)):
+                    tree, done = TokenTree(np.frombuffer(nodes, np.int32).reshape(-1, 3).copy()), 0
+                    before, text = tree.tokens, text or ""
+                    for e in reversed(todo if todo is not None else []):
+                        text, n = tree.edit(text, e["begin"], e["removed"], e["inserted"], counter)
+                        done += n
+                    out.append((text, tree.nodes.tobytes(), before, tree.tokens, done))
+                yield pd.DataFrame(out, columns=added)
 
     rows = packed(docs).withColumn("doc_id", F.col("row.doc_id"))
     out = rows.join(small(changes, 1, 60 * size[0] + (size[1] or 0)), "doc_id", "left").withColumn(

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from pitchlab.operators import clusters
 from pitchlab.operators.clusters import cluster_groups, cluster_sweep
 from pitchlab.plans.roles import player_roles_by_season
 
@@ -84,3 +86,19 @@ def test_sweep_equals_comparing_all_rows(spark):
     outer = means.min(axis=1)
     inertia = sum(np.square(x[own == c] - x[own == c].mean(axis=0)).sum() for c in range(3))
     assert np.allclose(found[3], (inertia, ((outer - inner) / np.maximum(inner, outer)).mean()), rtol=1e-5)
+
+
+@pytest.mark.parametrize("size", [1, 1 << 40])
+def test_few_rows_need_distances_one_by_one(monkeypatch, size):
+    rng = np.random.default_rng(6)
+    x = rng.integers(-1000, 1000, (2000, 12)) * size
+    x[:3] = 0
+    # The first three rows are equally near to two centres; the first of them counts.
+    sets = [x[100:104].astype(float), np.array([[size] * 12, [-size] * 12], float)]
+    squares, rows = clusters._squares, []
+    monkeypatch.setattr(clusters, "_squares", lambda some, c: rows.append(len(some)) or squares(some, c))
+    found = clusters._added(x, sets)
+    assert 3 <= sum(rows) < 50
+    for sums, centres in zip(found, sets):
+        own = squares(x, centres).argmin(axis=1)
+        assert sums.tolist() == [[int((own == c).sum()), *x[own == c].sum(axis=0).tolist()] for c in range(len(centres))]

keeper_cases: find a shot's zone by bands, in code that Java compiles

Symptom: CPU time of keeper_cases rose steeply with the number of shots.
Evidence: the generated code for a row of shots was 12,000 to 22,000 bytes, and Java never compiles methods above 8,000, so each shot was judged by the interpreter. On ten times sf0.1 the stage that zones all shots was the slowest.
Fix: the zone expression finds the band along the pitch first and then the one across it, so it compares each edge once or twice, not for every zone. Zones are the same on every edge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 386 -> 219 s, shuffle 0.74 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.59 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 193 -> 168 MB; at 6 GB of input CPU 1368 -> 576 s, shuffle 5.18 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.58 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 537 -> 386 MB; with hot keys, at 1 GB of input CPU 373 -> 220 s, shuffle 0.70 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.62 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 193 -> 168 MB.

@@ -37,47 +37,31 @@ ZONES = [
 ]
 
 
-def _between(c: Column, low: float, high: float, low_closed: bool, high_closed: bool) -> Column:
-    lo = c >= low if low_closed else c > low
-    hi = c <= high if high_closed else c < high
-    return lo & hi
-
-
 def shot_zone(x: Column, y: Column, situation: Column) -> Column:
     """The zone name, ``'penalty'`` for an unzoned penalty, else ``'no_zone'``.
 
-    Rules are tried in order and the first match wins; NULL coordinates match
-    nothing. The penalty-spot zone B1 excludes penalties, so a penalty taken
+    The band of ``x`` is found first, then that of ``y`` in it; NULL coordinates
+    have no zone. The penalty-spot zone B1 excludes penalties, so a penalty taken
     from the spot is unzoned and callers drop it.
+
+    Each edge is compared once or twice only: Java never compiles a method of more
+    than 8000 bytes, and the code for a row of shots has to stay below that.
     """
-    def in_x(lo: float, hi: float) -> Column:
-        return (x >= lo) & (x < hi)
+    penalty = situation.eqNullSafe(PENALTY)
+
+    def before_goal(name: str) -> Column:
+        return F.when(y < Y_C, f"{name}1").when(y <= Y_D, f"{name}2").otherwise(f"{name}3")
 
-    not_penalty = ~situation.eqNullSafe(PENALTY)
-    rules = [
-        ("FL1", in_x(0.0, X_BOX) & (y < Y_A)),
-        ("FL2", in_x(0.0, X_BOX) & _between(y, Y_A, Y_B, True, False)),
-        ("FL3", in_x(0.0, X_BOX) & _between(y, Y_E, Y_F, False, True)),
-        ("FL4", in_x(0.0, X_BOX) & (y > Y_F)),
-        ("AG1", in_x(0.0, X_SIX) & _between(y, Y_B, Y_C, True, False)),
-        ("AG2", in_x(0.0, X_SIX) & _between(y, Y_C, Y_D, True, True)),
-        ("AG3", in_x(0.0, X_SIX) & _between(y, Y_D, Y_E, False, True)),
-        ("AC1", in_x(X_SIX, X_SPOT) & _between(y, Y_B, Y_C, True, False)),
-        ("AC2", in_x(X_SIX, X_SPOT) & _between(y, Y_C, Y_D, True, True)),
-        ("AC3", in_x(X_SIX, X_SPOT) & _between(y, Y_D, Y_E, False, True)),
-        ("B1", in_x(X_SPOT, X_BOX) & _between(y, Y_B, Y_E, False, False) & not_penalty),
-        ("B2", in_x(X_BOX, X_ARC) & _between(y, Y_A, 50.0, True, True)),
-        ("B3", in_x(X_BOX, X_ARC) & _between(y, 50.0, Y_F, False, True)),
-        ("YF1", in_x(X_ARC, X_LONG) & _between(y, 0.0, Y_A, True, True)),
-        ("YF2", in_x(X_ARC, X_LONG) & _between(y, Y_A, 50.0, False, False)),
-        ("YF3", in_x(X_ARC, X_LONG) & _between(y, 50.0, Y_F, True, True)),
-        ("YF4", in_x(X_ARC, X_LONG) & _between(y, Y_F, 100.0, False, True)),
-        ("ZF1", (x >= X_LONG) & _between(y, 0.0, Y_A, True, True)),
-        ("ZF2", (x >= X_LONG) & _between(y, Y_A, 50.0, False, False)),
-        ("ZF3", (x >= X_LONG) & _between(y, 50.0, Y_F, True, False)),
-        ("ZF4", (x >= X_LONG) & (y >= Y_F)),
-    ]
-    expr = None
-    for name, cond in rules:
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr.when(situation.eqNullSafe(PENALTY), F.lit(PENALTY)).otherwise(F.lit(NO_ZONE))
+    in_box = (
+        F.when(y < Y_A, "FL1").when(y < Y_B, "FL2").when(y > Y_F, "FL4").when(y > Y_E, "FL3")
+        .when(x < X_SIX, before_goal("AG")).when(x < X_SPOT, before_goal("AC"))
+        .when((y > Y_B) & (y < Y_E) & ~penalty, "B1")
+    )
+    at_arc = F.when(y < Y_A, None).when(y <= 50.0, "B2").when(y <= Y_F, "B3")
+    outside = F.when(y < 0.0, None).when(y <= Y_A, "YF1").when(y < 50.0, "YF2").when(y <= Y_F, "YF3").when(y <= 100.0, "YF4")
+    far = F.when(y < 0.0, None).when(y <= Y_A, "ZF1").when(y < 50.0, "ZF2").when(y < Y_F, "ZF3").otherwise("ZF4")
+    zone = (
+        F.when(x.isNull() | y.isNull() | (x < 0.0), None)
+        .when(x < X_BOX, in_box).when(x < X_ARC, at_arc).when(x < X_LONG, outside).otherwise(far)
+    )
+    return F.coalesce(zone, F.when(penalty, PENALTY).otherwise(NO_ZONE))

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
+import re
+
+import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from pitchlab.functions.zones import shot_zone
+from pitchlab.functions.zones import Y_A, Y_B, Y_C, Y_D, Y_E, Y_F, shot_zone
 from pitchlab.operators import keepers as kp
 from pitchlab.operators.scaling import clip_rescale, minmax_normalize
+from pitchlab.operators.shots import shot_zones
 from pitchlab.plans import keepers as plans
+from pitchlab.session import settings
 
 from table_checks import assert_same, data_dir, duck
 
@@ -61,6 +68,27 @@ def test_zone_edges(spark):
     assert [r.z for r in got] == [r.want for r in got]
 
 
+def test_zones_match_sql_on_all_edges(spark):
+    edges = [-1.0, *(e for v in (0.0, 5.5, 11.0, 16.5, 20.15, 36.66) for e in (v, v + 0.001)), None]
+    across = [-1.0, *(e for v in (0.0, Y_A, Y_B, Y_C, 50.0, Y_D, Y_E, Y_F, 100.0) for e in (v, v + 0.001)), None]
+    shots = [(i, 7, 1.0, "goal", s, x, y) for i, (x, y, s) in enumerate(itertools.product(edges, across, ["penalty", "regular", None]))]
+    names = ["event_id", "shooter_player_id", "xg", "shot_outcome", "situation", "player_coord_x", "player_coord_y"]
+    details = spark.createDataFrame(shots, "event_id long, shooter_player_id long, xg double, shot_outcome string, situation string, "
+                                           "player_coord_x double, player_coord_y double")
+    base = spark.range(len(shots)).selectExpr("id AS event_id", "1L AS match_id", "2L AS team_id", "'shot' AS event_type")
+    con = duckdb.connect()
+    con.register("shot_events", pd.DataFrame(shots, columns=names).astype({"situation": "string"}))
+    con.register("match_event_base", base.toPandas())
+    assert_same(shot_zones(base, details), con.execute(plans.SHOT_ZONES_SQL).df())
+
+
+def test_zoning_code_is_small_enough_to_be_compiled(spark, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):  # else code is written only as stages run
+        plans.shot_zones(spark, data_dir("sf0.001")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def _keeper_rows(spark, mains, conceded):
     zero = {c: 0 for c in kp.KEEPER_STATS}
     data = []

keeper_cases: join shots with their events once

Symptom: keeper_cases shuffled every shot and every event twice.
Evidence: the plan read and joined both tables once for the rates of the zones and again for the shots that get these rates; the two joins made 45 of 71 MB shuffled on ten times sf0.1.
Fix: zoned shots are written once, in the five columns that both steps use, and read by both. The case table is also no longer planned anew when it exists already.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 386 -> 219 s, shuffle 0.74 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.59 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 193 -> 168 MB; at 6 GB of input CPU 1368 -> 576 s, shuffle 5.18 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.58 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 537 -> 386 MB; with hot keys, at 1 GB of input CPU 373 -> 220 s, shuffle 0.70 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.62 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 193 -> 168 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.operators import events, keepers, rankings, shots
-from pitchlab.session import reuse_written
+from pitchlab.session import reuse_written, write_and_reload
 from pitchlab.sources.store import Store
 
 CASE_COLUMNS = [
@@ -24,6 +24,10 @@ CASE_COLUMNS = [
 ]
 
 
+#: What the zone rates and the keeper's credit take from a zoned shot.
+RATED_COLUMNS = ["event_id", "match_id", "team_id", "shot_outcome", "shot_zone"]
+
+
 # --- shot chain -------------------------------------------------------------
 
 def _zoned(store: Store) -> DataFrame:
@@ -31,7 +35,8 @@ def _zoned(store: Store) -> DataFrame:
 
 
 def _rates(store: Store) -> DataFrame:
-    zoned = _zoned(store)
+    # Read twice: for the rates of the zones and for the shots that get them.
+    zoned = write_and_reload(_zoned(store).select(*RATED_COLUMNS), store.spark, "zoned-shots")
     return shots.shot_zone_rates(zoned, shots.zone_stats(zoned))
 
 
@@ -77,12 +82,13 @@ def event_column_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def case_table(store: Store) -> DataFrame:
     """Rated keeper appearances with cards, shot credit and case, written once."""
-    with_cards = events.card_counts(store.player_match_stats, store.match_event_base, store.card_events)
-    cohort = keepers.keeper_cohort(with_cards, store.matches)
-    prevented = shots.keeper_goals_prevented(_rates(store))
-    return reuse_written(
-        store.spark, (store.folder,), "keeper_cases", lambda: keepers.keeper_cases(cohort, prevented)
-    )
+
+    def build() -> DataFrame:
+        with_cards = events.card_counts(store.player_match_stats, store.match_event_base, store.card_events)
+        cohort = keepers.keeper_cohort(with_cards, store.matches)
+        return keepers.keeper_cases(cohort, shots.keeper_goals_prevented(_rates(store)))
+
+    return reuse_written(store.spark, (store.folder,), "keeper_cases", build)
 
 
 def keeper_cases(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,6 +89,12 @@ def test_zoning_code_is_small_enough_to_be_compiled(spark, capsys):
     assert sizes and max(sizes) < 8000
 
 
+def test_credit_joins_events_and_shots_once(spark):
+    folder = data_dir("sf0.001")
+    plan = plans.keeper_goals_prevented(spark, folder)
+    assert not [f for f in plan.inputFiles() if "/shot_events" in f or "/match_event_base" in f]
+
+
 def _keeper_rows(spark, mains, conceded):
     zero = {c: 0 for c in kp.KEEPER_STATS}
     data = []
